@@ -31,7 +31,7 @@ def _expansion(value: Column) -> tuple[Column, Column, Column]:
     at most 9 digits has at most 10 significant digits, so 17 digits of the
     double's decimal form decide the rounding exactly.
     """
-    sci = F.format_string(f"%.{EXPANSION_DIGITS - 1}E", value.cast(T.DoubleType()))
+    sci = F.when(value.isNotNull(), F.format_string(f"%.{EXPANSION_DIGITS - 1}E", value.cast(T.DoubleType())))
     mantissa = F.substring_index(sci, "E", 1)
     sign = F.when(mantissa.startswith("-"), F.lit("-")).otherwise(F.lit(""))
     digits = F.regexp_replace(mantissa, r"[-.]", "")
@@ -42,7 +42,7 @@ def _expansion(value: Column) -> tuple[Column, Column, Column]:
 def _rounded(digits: Column, exponent: Column, precision: Column | int) -> tuple[Column, Column]:
     """(significand, exponent) of the expansion rounded half-even to ``precision`` digits."""
     p = F.lit(precision) if isinstance(precision, int) else precision
-    head = F.substring(digits, F.lit(1), p).cast(T.LongType())
+    head = F.substring(digits, F.lit(1), p).try_cast(T.LongType())
     rest = F.substring(digits, p + 1, F.lit(EXPANSION_DIGITS))
     half = F.rpad(F.lit("5"), F.lit(EXPANSION_DIGITS) - p, "0")
     # Equal-length digit strings compare as numbers.
@@ -53,27 +53,50 @@ def _rounded(digits: Column, exponent: Column, precision: Column | int) -> tuple
     return significand, exponent + F.when(carry, F.lit(1)).otherwise(F.lit(0))
 
 
-def _shortest_precision(value: Column, sign: Column, digits: Column, exponent: Column) -> Column:
-    """The fewest significant digits whose rounding reads back as ``value``.
+def _fits(value: Column, sign: Column, digits: Column, exponent: Column, precision: Column) -> Column:
+    """Whether the half-even rounding to ``precision`` digits reads back as ``value``."""
+    significand, exp = _rounded(digits, exponent, precision)
+    text = F.concat(
+        sign, significand.cast(T.StringType()), F.lit("E"), (exp - (precision - 1)).cast(T.StringType())
+    )
+    return text.try_cast(T.FloatType()) == value
 
-    A fold over precisions 1..9 that stops testing once one fits; written as one
-    lambda so the expression stays small whatever the number of float columns.
-    """
+
+def _search_precision(value: Column, sign: Column, digits: Column, exponent: Column) -> Column:
+    """The fewest digits that read back, by trying 1..9 (a fold that stops at the first fit)."""
 
     def step(found: Column, precision: Column) -> Column:
-        significand, exp = _rounded(digits, exponent, precision)
-        text = F.concat(
-            sign, significand.cast(T.StringType()), F.lit("E"), (exp - (precision - 1)).cast(T.StringType())
-        )
         return (
             F.when(found > 0, found)
-            .when(text.try_cast(T.FloatType()) == value, precision)
+            .when(_fits(value, sign, digits, exponent, precision), precision)
             .otherwise(F.lit(0))
         )
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(MAX_FLOAT_DIGITS)), F.lit(0), step)
 
 
+def _jvm_digit_count(value: Column) -> Column:
+    """Significant digits in the JVM's own rendering of ``value``; it always reads back."""
+    mantissa = F.substring_index(value.cast(T.StringType()), "E", 1)
+    digits = F.regexp_replace(mantissa, r"[-.]", "")
+    digits = F.regexp_replace(F.regexp_replace(digits, r"\A0+", ""), r"0+\z", "")
+    return F.greatest(F.length(digits), F.lit(1))
+
+
+def _shortest_precision(value: Column, sign: Column, digits: Column, exponent: Column) -> Column:
+    """The fewest significant digits whose rounding reads back as ``value``.
+
+    Reading back is monotone in the digit count (the nearest decimal with more
+    digits is never farther), so if the JVM's rendering has ``k`` digits and
+    ``k - 1`` do not read back, ``k`` is the answer.  Only when the JVM's digits
+    are not shortest does the full search run.
+    """
+    k = _jvm_digit_count(value)
+    return F.when(k == 1, k).when(
+        ~_fits(value, sign, digits, exponent, k - 1), k
+    ).otherwise(_search_precision(value, sign, digits, exponent))
+
+
 def _shortest(digits: Column, exponent: Column, precision: Column) -> tuple[Column, Column]:
     """(significant digits without trailing zeros, exponent) at the chosen precision."""
     significand, exp = _rounded(digits, exponent, precision)
@@ -115,8 +138,11 @@ def _layout(value: Column, sign: Column, digits: Column, exponent: Column) -> Co
     )
 
 
-def with_float_text(df: DataFrame, columns: list[str], suffix: str = "__text") -> DataFrame:
-    """``df`` plus, for each float column ``c``, a string column ``c + suffix`` in Java's form."""
+def exact_float_text(df: DataFrame, columns: list[str], suffix: str = "__text") -> DataFrame:
+    """``df`` plus, for each float column ``c``, a string column ``c + suffix`` in Java's form.
+
+    Computed row by row; ``with_float_text`` renders each distinct value once instead.
+    """
     parts = ("sign", "expansion", "expansion_exp", "precision", "digits", "exp")
     names = {c: {part: f"{c}{suffix}_{part}" for part in parts} for c in columns}
 
@@ -163,6 +189,55 @@ def with_float_text(df: DataFrame, columns: list[str], suffix: str = "__text") -
     )
 
 
+# Largest number of distinct float values rendered once and broadcast as a
+# dictionary (about 50 bytes each, so ~100 MB); beyond it rendering is per row.
+DICTIONARY_MAX_VALUES = 2_000_000
+_KEY = "__float_key"
+
+
+def _key(value: Column) -> Column:
+    """The JVM's rendering of a float: one distinct string per distinct float (NaN, -0.0 too)."""
+    return value.cast(T.StringType())
+
+
+def with_float_text(
+    df: DataFrame, columns: list[str], suffix: str = "__text", rows: DataFrame | None = None
+) -> DataFrame:
+    """``rows`` (default ``df``) plus, for each float column ``c``, a string column ``c + suffix``.
+
+    Finding the shortest digits costs far more than a lookup, and score and
+    strength columns hold few distinct values.  So the distinct values of all the
+    columns of ``df`` (a partial aggregate) are counted; up to
+    ``DICTIONARY_MAX_VALUES`` are rendered once and broadcast, and every column
+    is looked up in that one broadcast by a map-side join on the value's key.
+    More distinct values are rendered row by row.  ``rows`` may be ``df``
+    repartitioned; the dictionary is built from ``df`` itself.
+    """
+    rows = df if rows is None else rows
+    if not columns:
+        return rows
+    keys = None
+    for c in columns:
+        k = df.select(_key(F.col(c)).alias(_KEY)).where(F.col(_KEY).isNotNull())
+        keys = k if keys is None else keys.unionByName(k)
+    keys = keys.distinct()
+    if keys.count() > DICTIONARY_MAX_VALUES:
+        return exact_float_text(rows, columns, suffix)
+    values = keys.select(_KEY, F.col(_KEY).cast(T.FloatType()).alias("__float_value"))
+    dictionary = F.broadcast(
+        exact_float_text(values, ["__float_value"], "__text").select(
+            _KEY, F.col("__float_value__text").alias("__float_text")
+        )
+    )
+    out = rows.alias("rows")
+    for i, c in enumerate(columns):
+        d = dictionary.alias(f"d{i}")
+        out = out.join(d, _key(F.col(c)) == F.col(f"d{i}.{_KEY}"), "left").select(
+            *[F.col(n) for n in out.columns], F.col(f"d{i}.__float_text").alias(c + suffix)
+        )
+    return out
+
+
 def float_text(df: DataFrame, column: str, out: str) -> DataFrame:
     """``df`` plus column ``out``: float column ``column`` as Java prints it."""
     return with_float_text(df, [column], "__text").withColumnRenamed(column + "__text", out)

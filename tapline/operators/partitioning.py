@@ -1,0 +1,27 @@
+"""Spread CPU-heavy row work over every core when the input has few splits.
+
+Parsing review lines and rendering records as text cost CPU per row.  Spark
+splits Parquet input by row group, so a small table stored as one row group
+scans in a single task and leaves the other cores idle.  When the scan has fewer
+partitions than the session's default parallelism, the rows are dealt
+round-robin to that many partitions first.  A large input already has more
+splits than cores and is left alone, so at scale this adds no shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def scan_partitions(df: DataFrame) -> int:
+    """Number of partitions ``df`` is computed in (planning only, no job)."""
+    return df.rdd.getNumPartitions()
+
+
+def spread(df: DataFrame, input_partitions: int | None = None) -> DataFrame:
+    """``df`` dealt round-robin over the cores when its input has fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    partitions = scan_partitions(df) if input_partitions is None else input_partitions
+    if partitions >= cores:
+        return df
+    return df.repartition(cores)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapline.functions.text import record_text, with_float_text
+from tapline.operators.partitioning import spread
 from tapline.schema import REVIEW_FIELDS
 
 _TEXT = "__text"
@@ -21,7 +22,8 @@ def format_reviews(df: DataFrame, include_time: bool = False, prefix: str = "Bee
     """
     fields = REVIEW_FIELDS if include_time else REVIEW_FIELDS[:-1]
     floats = [name for name, dtype in fields if isinstance(dtype, T.FloatType)]
-    texted = with_float_text(df.select(*[name for name, _ in fields]), floats, _TEXT)
+    base = df.select(*[name for name, _ in fields])
+    texted = with_float_text(base, floats, _TEXT, rows=spread(base))
     texts = [
         F.col(name + _TEXT) if name in floats else F.col(name).cast(T.StringType())
         for name, _ in fields

@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapline.operators.partitioning import scan_partitions, spread
+
 # Largest number of files whose first-line keys are broadcast to every task
 # (about 100 bytes each, so ~20 MB); more files use a shuffled join.
 BROADCAST_MAX_FILES = 200_000
@@ -62,11 +64,14 @@ def data_lines(
 
     ``strip_cr`` first removes one trailing carriage return from every line, so
     files with ``\\r\\n`` line endings read like ``\\n`` files.  Then each file's
-    first line (if ``skip_first_line``) and all empty lines are dropped.
+    first line (if ``skip_first_line``) and all empty lines are dropped.  The
+    data lines are spread over the cores when the input has few splits, since
+    everything after this step parses them.
     """
     rows = lines.select("file_name", "line_no", "line", "arrived_at")
+    input_partitions = scan_partitions(rows)
     if strip_cr:
         rows = rows.withColumn("line", strip_carriage_return(F.col("line")))
     if skip_first_line:
         rows = drop_first_lines(rows, broadcast_max_files)
-    return rows.where(F.col("line") != "")
+    return spread(rows.where(F.col("line") != ""), input_partitions)
