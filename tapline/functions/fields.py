@@ -63,34 +63,36 @@ def parse_value(text: Column, dtype: T.DataType) -> Column:
     raise TypeError(f"unsupported field type {dtype.simpleString()}")
 
 
-def field_fault(fields: Column, column: str, index: int, dtype: T.DataType) -> Column:
-    """A short description of what is wrong with one field, or null when it parses."""
-    text = field(fields, index)
-    if isinstance(dtype, T.StringType):
-        return F.lit(None).cast(T.StringType())
-    kind = {"int": "32-bit integer", "bigint": "64-bit integer", "float": "decimal number"}[
+def _kind(dtype: T.DataType) -> str:
+    return {"int": "32-bit integer", "bigint": "64-bit integer", "float": "decimal number"}[
         dtype.simpleString()
     ]
-    return F.when(
-        parse_value(text, dtype).isNull(),
-        F.concat(F.lit(f"{column} (field {index + 1}) is not a {kind}: '"), text, F.lit("'")),
-    )
 
 
-def line_fault(fields: Column, spec: list[tuple[str, T.DataType]] = REVIEW_FIELDS) -> Column:
+def line_fault(
+    fields: Column, parsed: list[Column], spec: list[tuple[str, T.DataType]] = REVIEW_FIELDS
+) -> Column:
     """The first fault of a split line, or null when every field is valid.
 
-    A valid line has exactly ``len(spec)`` fields and every numeric field parses.
+    ``parsed`` holds the line's parsed fields (from ``typed_fields``); a numeric
+    field is faulty exactly when it parsed to null.  A valid line also has
+    exactly ``len(spec)`` fields.
     """
     expected = len(spec)
-    faults = [field_fault(fields, name, i, dtype) for i, (name, dtype) in enumerate(spec)]
-    numeric = [f for f, (_, dtype) in zip(faults, spec) if not isinstance(dtype, T.StringType)]
+    faults = [
+        F.when(
+            value.isNull(),
+            F.concat(F.lit(f"{name} (field {i + 1}) is not a {_kind(dtype)}: '"), field(fields, i), F.lit("'")),
+        )
+        for i, ((name, dtype), value) in enumerate(zip(spec, parsed))
+        if not isinstance(dtype, T.StringType)
+    ]
     return F.when(
         F.size(fields) != expected,
         F.concat(
             F.lit(f"expected {expected} fields, found "), F.size(fields).cast(T.StringType())
         ),
-    ).otherwise(F.coalesce(*numeric))
+    ).otherwise(F.coalesce(*faults))
 
 
 def typed_fields(

@@ -1,8 +1,8 @@
 """Turn data lines into typed review records, strictly, leniently or with a quarantine.
 
-All three modes share one parse: split the line on '|' once, check the field count
-and every numeric field with anchored regular expressions, and cast with
-``try_cast``.  The checks cover every field of the line, including those no later
+All three modes share one parse: split the line on '|' once, parse every field
+once (anchored regular expressions, then ``try_cast``), and name the first field
+that did not parse, or a wrong field count, as the line's fault.  The checks cover every field of the line, including those no later
 step reads, because the check is a filter on the raw line that column pruning
 cannot remove.
 """
@@ -18,13 +18,22 @@ from tapline.schema import POSITIONAL_COLUMNS, REVIEW_COLUMNS, REVIEW_FIELDS
 
 _FIELDS = "_fields"
 _FAULT = "_fault"
+_PARSED = [f"_v_{name}" for name in REVIEW_COLUMNS]
 
 
 def with_fault(lines: DataFrame) -> DataFrame:
-    """``lines`` plus its split fields and the first fault of each line (null if valid)."""
-    return lines.withColumn(_FIELDS, split_fields(F.col("line"))).withColumn(
-        _FAULT, line_fault(F.col(_FIELDS))
-    )
+    """``lines`` plus its split fields, each field parsed once, and the line's first fault.
+
+    Columns added: ``_fields``, ``_v_<name>`` for the eleven parsed fields, and
+    ``_fault`` (null when the line is valid).
+    """
+    split = lines.withColumn(_FIELDS, split_fields(F.col("line")))
+    parsed = split.select("*", *typed_fields(F.col(_FIELDS), REVIEW_FIELDS, _PARSED))
+    return parsed.withColumn(_FAULT, line_fault(F.col(_FIELDS), [F.col(c) for c in _PARSED]))
+
+
+def _typed(names: list[str] = REVIEW_COLUMNS) -> list:
+    return [F.col(src).alias(dst) for src, dst in zip(_PARSED, names)]
 
 
 def fail_on_fault(checked: DataFrame) -> DataFrame:
@@ -56,7 +65,7 @@ def parse_strict(data: DataFrame, names: list[str] = REVIEW_COLUMNS, keep: tuple
     ``keep`` lists input columns carried in front of them.
     """
     checked = fail_on_fault(with_fault(data))
-    return checked.select(*keep, *typed_fields(F.col(_FIELDS), REVIEW_FIELDS, names))
+    return checked.select(*keep, *_typed(names))
 
 
 def parse_lenient(data: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -76,9 +85,7 @@ def split_valid(data: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantine: file_name, line_no, the line unchanged and the reason it failed.
     """
     checked = with_fault(data)
-    valid = checked.where(F.col(_FAULT).isNull()).select(
-        "file_name", "line_no", *typed_fields(F.col(_FIELDS))
-    )
+    valid = checked.where(F.col(_FAULT).isNull()).select("file_name", "line_no", *_typed())
     quarantine = checked.where(F.col(_FAULT).isNotNull()).select(
         "file_name", "line_no", "line", F.col(_FAULT).alias("reason")
     )

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapline.functions.fields import typed_fields
 from tapline.operators.validation import with_fault
 from tapline.schema import REVIEW_COLUMNS, REVIEW_FIELDS
 from tapline.sources.batches import (
@@ -55,7 +54,7 @@ def load_upload_files(
     rows = checked.select(
         "file_name",
         "line_no",
-        *typed_fields(F.col("_fields")),
+        *[F.col(f"_v_{name}").alias(name) for name in REVIEW_COLUMNS],
         F.when(bad, F.col("line")).alias("line"),
         F.col("_fault").alias("reason"),
         F.when(bad, F.lit("quarantine")).otherwise(F.lit("valid")).alias("kind"),
