@@ -21,7 +21,7 @@ from tapline.sources.batches import (
     committed_files,
     new_batch_id,
     read_batches,
-    without_keys,
+    unloaded_files,
     write_batch,
 )
 from tapline.sources.lines import data_lines
@@ -45,10 +45,10 @@ def load_upload_files(
     ``strip_cr`` accepts ``\\r\\n`` line endings by removing one trailing carriage
     return from every line first.  Returns None when every file is already loaded.
     """
-    new = without_keys(lines, committed_files(spark, root))
-    files = new.select("file_name").distinct()
-    if files.isEmpty():
+    new, new_files = unloaded_files(lines, committed_files(spark, root))
+    if new_files == 0:
         return None
+    files = new.select("file_name").distinct()
     checked = with_fault(data_lines(new, strip_cr=strip_cr))
     bad = F.col("_fault").isNotNull()
     rows = checked.select(

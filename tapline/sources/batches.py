@@ -58,14 +58,25 @@ def committed_files(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(*paths).select("file_name")
 
 
-def without_keys(df: DataFrame, keys: DataFrame | None, key: str = "file_name") -> DataFrame:
-    """Rows of ``df`` whose ``key`` is not among ``keys``; broadcast only under a counted bound."""
-    if keys is None:
-        return df
-    keys = keys.select(key).distinct()
-    if keys.count() <= BROADCAST_MAX_KEYS:
-        keys = F.broadcast(keys)
-    return df.join(keys, key, "left_anti")
+def unloaded_files(df: DataFrame, loaded: DataFrame | None) -> tuple[DataFrame, int]:
+    """(rows of ``df`` from files not in ``loaded``, number of such files).
+
+    The check runs on file names only: the distinct names of ``df`` (a partial
+    aggregate) anti-joined with the committed names.  The lines themselves are
+    touched only when some of their files were loaded before, as on a replay or
+    a re-delivery; then they are semi-joined with the new names, broadcast under
+    a counted bound and shuffled beyond it.
+    """
+    files = df.select("file_name").distinct()
+    if loaded is None:
+        return df, files.count()
+    new_files = files.join(loaded.select("file_name"), "file_name", "left_anti")
+    new, total = new_files.count(), files.count()
+    if new == total:
+        return df, new
+    if new <= BROADCAST_MAX_KEYS:
+        new_files = F.broadcast(new_files)
+    return df.join(new_files, "file_name", "left_semi"), new
 
 
 def write_batch(

@@ -3,7 +3,7 @@
 The totals table is keyed by name and holds the summed overall score and the
 number of reviews; means are read from it.  Each merge:
 
-1. keeps only files not merged before (anti-join with the merge log),
+1. keeps only files not merged before (file names anti-joined with the merge log),
 2. computes per-name partial sums and counts for their data lines (a partial
    aggregate, so a hot name costs one row per input partition),
 3. upserts them into the latest totals: union and re-aggregate by name, which
@@ -28,7 +28,7 @@ from tapline.sources.batches import (
     committed_ids,
     new_batch_id,
     read_batches,
-    without_keys,
+    unloaded_files,
     write_batch,
 )
 from tapline.sources.lines import data_lines
@@ -90,10 +90,10 @@ def merge_new_files(
 
     Returns the id of the committed merge, or None when there was nothing new.
     """
-    new = without_keys(lines, committed_files(spark, root))
-    files = new.select("file_name").distinct()
-    if files.isEmpty():
+    new, new_files = unloaded_files(lines, committed_files(spark, root))
+    if new_files == 0:
         return None
+    files = new.select("file_name").distinct()
     partial = partial_totals(data_lines(new, strip_cr=strip_cr), valid_only=valid_only)
     merged = (
         latest_totals(spark, root)
