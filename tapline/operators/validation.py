@@ -13,27 +13,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapline.functions.fields import line_fault, split_fields, typed_fields
+from tapline.functions.fields import FIELD_SEPARATOR, line_fault, split_fields, typed_fields
 from tapline.schema import POSITIONAL_COLUMNS, REVIEW_COLUMNS, REVIEW_FIELDS
 
 _FIELDS = "_fields"
 _FAULT = "_fault"
-_PARSED = [f"_v_{name}" for name in REVIEW_COLUMNS]
 
+Spec = list[tuple[str, T.DataType]]
 
-def with_fault(lines: DataFrame) -> DataFrame:
+
+def _parsed_names(spec: Spec) -> list[str]:
+    return [f"_v_{name}" for name, _ in spec]
+
+
+def with_fault(lines: DataFrame, spec: Spec = REVIEW_FIELDS, separator: str = FIELD_SEPARATOR) -> DataFrame:
     """``lines`` plus its split fields, each field parsed once, and the line's first fault.
 
-    Columns added: ``_fields``, ``_v_<name>`` for the eleven parsed fields, and
+    Columns added: ``_fields``, ``_v_<name>`` for each field of ``spec``, and
     ``_fault`` (null when the line is valid).
     """
-    split = lines.withColumn(_FIELDS, split_fields(F.col("line")))
-    parsed = split.select("*", *typed_fields(F.col(_FIELDS), REVIEW_FIELDS, _PARSED))
-    return parsed.withColumn(_FAULT, line_fault(F.col(_FIELDS), [F.col(c) for c in _PARSED]))
+    parsed_names = _parsed_names(spec)
+    split = lines.withColumn(_FIELDS, split_fields(F.col("line"), separator))
+    parsed = split.select("*", *typed_fields(F.col(_FIELDS), spec, parsed_names))
+    return parsed.withColumn(_FAULT, line_fault(F.col(_FIELDS), [F.col(c) for c in parsed_names], spec))
 
 
-def _typed(names: list[str] = REVIEW_COLUMNS) -> list:
-    return [F.col(src).alias(dst) for src, dst in zip(_PARSED, names)]
+def _typed(names: list[str] = REVIEW_COLUMNS, spec: Spec = REVIEW_FIELDS) -> list:
+    return [F.col(src).alias(dst) for src, dst in zip(_parsed_names(spec), names)]
 
 
 def fail_on_fault(checked: DataFrame) -> DataFrame:
@@ -58,14 +64,21 @@ def fail_on_fault(checked: DataFrame) -> DataFrame:
     return checked.where(F.when(fault, error).otherwise(F.lit(True)))
 
 
-def parse_strict(data: DataFrame, names: list[str] = REVIEW_COLUMNS, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_strict(
+    data: DataFrame,
+    names: list[str] = REVIEW_COLUMNS,
+    keep: tuple[str, ...] = (),
+    spec: Spec = REVIEW_FIELDS,
+    separator: str = FIELD_SEPARATOR,
+) -> DataFrame:
     """Typed records from data lines; any malformed line fails the job.
 
-    ``names`` names the eleven output columns (record names or ``f0``..``f10``);
+    ``spec`` gives the fields' names and types in line order (default: the review
+    record); ``names`` names the output columns (record names or ``f0``..``f10``);
     ``keep`` lists input columns carried in front of them.
     """
-    checked = fail_on_fault(with_fault(data))
-    return checked.select(*keep, *_typed(names))
+    checked = fail_on_fault(with_fault(data, spec, separator))
+    return checked.select(*keep, *_typed(names, spec))
 
 
 def parse_lenient(data: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -9,6 +9,7 @@ checkpoint root, and returns what it wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tapline.operators import aggregates as agg
 from tapline.operators.validation import parse_strict
@@ -23,6 +24,29 @@ from tapline.sources.publish import publish
 from tapline.sources.tables import read_review_lines, read_reviews, read_upload_lines, table_path
 
 
+def scan_delimited(
+    lines: DataFrame,
+    types: list[T.DataType],
+    *,
+    field_separator: str = "|",
+    line_separator: str = "\n",
+    skip_first_line: bool = True,
+) -> DataFrame:
+    """Typed delimited scan: every data line as positional columns ``f0``, ``f1``, ...
+
+    ``types`` gives one Spark type per field (string, int, bigint or float).
+    ``line_separator`` is ``"\n"`` or ``"\r\n"`` (then one trailing carriage
+    return is removed from every line).  With ``skip_first_line`` each file's
+    first line is skipped; empty lines always are.  A line with another number
+    of fields, or a number that does not parse, fails the job.
+    """
+    if line_separator not in ("\n", "\r\n"):
+        raise ValueError(f"unsupported line separator {line_separator!r}")
+    spec = [(f"f{i}", t) for i, t in enumerate(types)]
+    data = data_lines(lines, skip_first_line=skip_first_line, strip_cr=line_separator == "\r\n")
+    return parse_strict(data, [n for n, _ in spec], spec=spec, separator=field_separator)
+
+
 def scan_lines_positional(lines: DataFrame) -> DataFrame:
     """Typed positional columns f0..f10 of every data line; a malformed line fails the job."""
     return parse_strict(data_lines(lines), POSITIONAL_COLUMNS)

@@ -61,3 +61,21 @@ NAME_COLLISIONS_SQL = """
 SELECT name, COUNT(DISTINCT beer_id) AS beer_count, CAST(COUNT(*) AS BIGINT) AS review_count
 FROM beer_reviews GROUP BY name HAVING COUNT(DISTINCT beer_id) >= 2
 """
+
+NORMALIZED_NAME_AVERAGE_SQL = """
+SELECT lower(trim(name)) AS name_key,
+       SUM(CAST(overall AS DOUBLE)) / COUNT(overall) AS avg_overall,
+       COUNT(overall) AS review_count,
+       COUNT(DISTINCT name) AS spellings
+FROM beer_reviews GROUP BY 1
+"""
+
+MONTHLY_AVERAGE_BY_NAME_SQL = """
+SELECT name,
+       CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(
+         CASE WHEN review_time >= 100000000000 THEN floor(review_time / 1000) ELSE review_time END
+         / 86400) AS INTEGER)) AS DATE) AS month,
+       AVG(overall) AS avg_overall,
+       COUNT(overall) AS review_count
+FROM beer_reviews GROUP BY 1, 2
+"""

@@ -126,3 +126,21 @@ SELECT name, SUM(CAST(overall AS DOUBLE)) AS sum_overall, COUNT(*) AS review_cou
        SUM(CAST(overall AS DOUBLE)) / COUNT(*) AS avg_overall
 FROM checked GROUP BY name
 """
+
+PARTNER_UPLOAD_QUALITY_SQL = _checked("upload_lines") + """
+, verdicts AS (
+  SELECT files.file_name,
+         COALESCE(c.data_lines, 0) AS data_lines,
+         COALESCE(c.bad_lines, 0) AS bad_lines
+  FROM (SELECT DISTINCT file_name FROM upload_lines) files
+  LEFT JOIN (SELECT file_name, COUNT(*) AS data_lines, COUNT(reason) AS bad_lines
+             FROM checked GROUP BY file_name) c
+    ON files.file_name = c.file_name
+)
+SELECT split_part(file_name, '/', 2) AS partner,
+       COUNT(*) AS files,
+       CAST(SUM(data_lines) AS BIGINT) AS data_lines,
+       CAST(SUM(bad_lines) AS BIGINT) AS bad_lines,
+       COUNT(*) FILTER (WHERE bad_lines = 0) AS accepted_files
+FROM verdicts GROUP BY 1
+"""

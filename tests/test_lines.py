@@ -147,3 +147,18 @@ def test_positional_schema_check(spark):
         positional_to_reviews(positional.drop("f10"))
     with pytest.raises(ValueError, match="type"):
         positional_to_reviews(positional.withColumn("f1", F.col("f1").cast("bigint")))
+
+
+def test_general_delimited_scan(spark):
+    from pyspark.sql import types as T
+
+    from tapline.plans.jobs import scan_delimited
+
+    lines = line_table(spark, {"a": ["x;y;z", "k;1;2.5\r", "", "m;-3;1e3\r"], "b": ["n;4;0.5"]})
+    types = [T.StringType(), T.IntegerType(), T.FloatType()]
+    rows = sorted(map(tuple, scan_delimited(lines, types, field_separator=";", line_separator="\r\n").collect()))
+    assert rows == [("k", 1, 2.5), ("m", -3, 1000.0)]
+    everything = scan_delimited(lines.where("file_name = 'b'"), types, field_separator=";", skip_first_line=False)
+    assert [tuple(r) for r in everything.collect()] == [("n", 4, 0.5)]
+    with pytest.raises(PySparkException, match="malformed"):
+        scan_delimited(lines, types, field_separator=";").collect()
