@@ -216,11 +216,11 @@ def with_float_text(
     rows = df if rows is None else rows
     if not columns:
         return rows
-    keys = None
-    for c in columns:
-        k = df.select(_key(F.col(c)).alias(_KEY)).where(F.col(_KEY).isNotNull())
-        keys = k if keys is None else keys.unionByName(k)
-    keys = keys.distinct()
+    keys = (
+        df.select(F.explode(F.array(*[_key(F.col(c)) for c in columns])).alias(_KEY))
+        .where(F.col(_KEY).isNotNull())
+        .distinct()
+    )
     if keys.count() > DICTIONARY_MAX_VALUES:
         return exact_float_text(rows, columns, suffix)
     values = keys.select(_KEY, F.col(_KEY).cast(T.FloatType()).alias("__float_value"))

@@ -91,16 +91,21 @@ def parse_lenient(data: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return data.withColumn(_FIELDS, fields).select(*keep, *typed_fields(F.col(_FIELDS)))
 
 
+def _stored_line(df: DataFrame):
+    """The line exactly as stored (before any carriage-return stripping)."""
+    return F.col("stored_line") if "stored_line" in df.columns else F.col("line")
+
+
 def split_valid(data: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid, quarantine) from data lines, in one parse.
 
     valid: file_name, line_no and the typed record of every valid line.
-    quarantine: file_name, line_no, the line unchanged and the reason it failed.
+    quarantine: file_name, line_no, the line as stored and the reason it failed.
     """
     checked = with_fault(data)
     valid = checked.where(F.col(_FAULT).isNull()).select("file_name", "line_no", *_typed())
     quarantine = checked.where(F.col(_FAULT).isNotNull()).select(
-        "file_name", "line_no", "line", F.col(_FAULT).alias("reason")
+        "file_name", "line_no", _stored_line(checked).alias("line"), F.col(_FAULT).alias("reason")
     )
     return valid, quarantine
 

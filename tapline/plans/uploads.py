@@ -55,7 +55,7 @@ def load_upload_files(
         "file_name",
         "line_no",
         *[F.col(f"_v_{name}").alias(name) for name in REVIEW_COLUMNS],
-        F.when(bad, F.col("line")).alias("line"),
+        F.when(bad, F.col("stored_line")).alias("line"),
         F.col("_fault").alias("reason"),
         F.when(bad, F.lit("quarantine")).otherwise(F.lit("valid")).alias("kind"),
     )

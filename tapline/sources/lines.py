@@ -60,15 +60,16 @@ def data_lines(
     strip_cr: bool = False,
     broadcast_max_files: int = BROADCAST_MAX_FILES,
 ) -> DataFrame:
-    """The data lines of a line table: (file_name, line_no, line, arrived_at).
+    """The data lines of a line table: (file_name, line_no, line, arrived_at, stored_line).
 
     ``strip_cr`` first removes one trailing carriage return from every line, so
-    files with ``\\r\\n`` line endings read like ``\\n`` files.  Then each file's
+    files with ``\\r\\n`` line endings read like ``\\n`` files; ``stored_line``
+    keeps the line exactly as stored.  Then each file's
     first line (if ``skip_first_line``) and all empty lines are dropped.  The
     data lines are spread over the cores when the input has few splits, since
     everything after this step parses them.
     """
-    rows = lines.select("file_name", "line_no", "line", "arrived_at")
+    rows = lines.select("file_name", "line_no", "line", "arrived_at", F.col("line").alias("stored_line"))
     input_partitions = scan_partitions(rows)
     if strip_cr:
         rows = rows.withColumn("line", strip_carriage_return(F.col("line")))

@@ -1,6 +1,7 @@
 """Idempotent upload loads, running totals and their streaming forms."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.errors import PySparkException
@@ -116,7 +117,7 @@ def test_strict_jobs_write_nothing_on_a_bad_line(spark, workdir):
         ingest_export(spark, source, f"{workdir}/reviews")
     with pytest.raises(PySparkException, match="malformed"):
         review_average(spark, source, f"{workdir}/avg", by_position=True)
-    assert not [p for p in __import__("os").listdir(workdir) if p != "lines"]
+    assert not [p for p in os.listdir(workdir) if p != "lines"]
 
 
 def test_positional_job_equals_named_job(spark, workdir):
@@ -134,3 +135,11 @@ def test_write_batch_refuses_existing_batch(spark, workdir):
     write_batch(spark, f"{workdir}/t", "1", df, df)
     with pytest.raises(FileExistsError):
         write_batch(spark, f"{workdir}/t", "1", df, df)
+
+
+def test_crlf_aware_quarantine_keeps_lines_as_stored(spark, workdir):
+    root = f"{workdir}/crlf"
+    lines = line_table(spark, {"c": with_header(GOOD + "\r", BAD + "\r")})
+    load_upload_files(spark, lines, root, strip_cr=True)
+    assert [r.line for r in quarantined_lines(spark, root).collect()] == [BAD + "\r"]
+    assert loaded_reviews(spark, root).count() == 1
