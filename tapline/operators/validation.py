@@ -35,7 +35,14 @@ def with_fault(lines: DataFrame, spec: Spec = REVIEW_FIELDS, separator: str = FI
     parsed_names = _parsed_names(spec)
     split = lines.withColumn(_FIELDS, split_fields(F.col("line"), separator))
     parsed = split.select("*", *typed_fields(F.col(_FIELDS), spec, parsed_names))
-    return parsed.withColumn(_FAULT, line_fault(F.col(_FIELDS), [F.col(c) for c in parsed_names], spec))
+    fault = line_fault(F.col(_FIELDS), [F.col(c) for c in parsed_names], spec)
+    # Catalyst pushes filters down through projections by substituting their
+    # definitions, which would parse every line twice (in the filter on _fault
+    # and again for the typed columns) and move the strict check before the
+    # first-line skip.  It never pushes a filter through a projection holding a
+    # non-deterministic expression; spark_partition_id() is always >= 0, so this
+    # keeps the value and makes the projection a barrier.
+    return parsed.withColumn(_FAULT, F.when(F.spark_partition_id() >= 0, fault))
 
 
 def _typed(names: list[str] = REVIEW_COLUMNS, spec: Spec = REVIEW_FIELDS) -> list:
@@ -45,10 +52,8 @@ def _typed(names: list[str] = REVIEW_COLUMNS, spec: Spec = REVIEW_FIELDS) -> lis
 def fail_on_fault(checked: DataFrame) -> DataFrame:
     """Rows of ``checked``; the job fails on the first row that has a fault.
 
-    The check must run after each file's first line is removed, but Catalyst
-    pushes deterministic filters below joins and unions.  Tying the condition to
-    ``spark_partition_id()`` (always >= 0) makes it non-deterministic, which
-    keeps it where it is written.
+    ``checked`` comes from ``with_fault``, whose fault column cannot be pushed
+    below the first-line skip, so header lines never trip the check.
     """
     error = F.raise_error(
         F.concat(
@@ -60,8 +65,7 @@ def fail_on_fault(checked: DataFrame) -> DataFrame:
             F.col(_FAULT),
         )
     )
-    fault = F.col(_FAULT).isNotNull() & (F.spark_partition_id() >= 0)
-    return checked.where(F.when(fault, error).otherwise(F.lit(True)))
+    return checked.where(F.when(F.col(_FAULT).isNotNull(), error).otherwise(F.lit(True)))
 
 
 def parse_strict(
