@@ -22,6 +22,7 @@ from tapline.sources.delimited import read_delimited, write_delimited
 from tapline.sources.lines import data_lines
 from tapline.sources.publish import publish
 from tapline.sources.tables import read_review_lines, read_reviews, read_upload_lines, table_path
+from tapline.sources.text_files import read_text_lines
 
 
 def scan_delimited(
@@ -57,33 +58,51 @@ def scan_lines_named(lines: DataFrame) -> DataFrame:
     return parse_strict(data_lines(lines), REVIEW_COLUMNS)
 
 
+def read_line_source(spark: SparkSession, location: str, source_format: str = "lines") -> DataFrame:
+    """Review files at ``location``: a Parquet line table (``"lines"``) or raw text files (``"text"``)."""
+    if source_format == "lines":
+        return spark.read.parquet(location)
+    if source_format == "text":
+        return read_text_lines(spark, location)
+    raise ValueError(f"unknown source format {source_format!r}; use 'lines' or 'text'")
+
+
 def write_table(spark: SparkSession, df: DataFrame, location: str) -> str:
     """Write ``df`` as a Parquet table to the new folder ``location``, all or nothing."""
     return publish(spark, location, lambda path: df.write.mode("errorifexists").parquet(path))
 
 
-def ingest_export(spark: SparkSession, lines_location: str, output_location: str) -> str:
+def ingest_export(
+    spark: SparkSession, lines_location: str, output_location: str, source_format: str = "lines"
+) -> str:
     """Load trusted export files into a typed review table at ``output_location``.
 
     Every field of every data line is checked; one malformed line fails the run
     and nothing is written.  The table appears all at once, and an existing
-    output location is never written again.
+    output location is never written again.  ``source_format`` says whether the
+    input is a line table or a folder of raw text files.
     """
-    reviews = scan_lines_named(spark.read.parquet(lines_location))
+    reviews = scan_lines_named(read_line_source(spark, lines_location, source_format))
     return write_table(spark, reviews, output_location)
 
 
 def review_average(
-    spark: SparkSession, lines_location: str, output_location: str, *, by_position: bool
+    spark: SparkSession,
+    lines_location: str,
+    output_location: str,
+    *,
+    by_position: bool,
+    source_format: str = "lines",
 ) -> str:
     """Each name's mean overall score and review count over review files, written as a table.
 
     ``by_position`` reads the eleven fields as positional columns and groups by
     position 0 with measure position 9; otherwise the fields are read straight
     into named records.  A malformed data line fails the run; output appears all
-    at once or not at all.
+    at once or not at all.  ``source_format`` is ``"lines"`` (a line table) or
+    ``"text"`` (a folder of raw delimited files).
     """
-    lines = spark.read.parquet(lines_location)
+    lines = read_line_source(spark, lines_location, source_format)
     if by_position:
         rows = scan_lines_positional(lines)
         result = agg.average_with_count(rows, 0, 9).toDF(*RESULT_SCHEMA.fieldNames())
