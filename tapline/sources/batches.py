@@ -28,6 +28,8 @@ from tapline.sources.publish import exists, list_names, publish
 # Largest key list broadcast to every task for an anti-join; beyond it the join
 # shuffles.  Keys are file names (~100 bytes each).
 BROADCAST_MAX_KEYS = 200_000
+# Largest number of a batch's file names sent to the log scan as a filter.
+FILTER_MAX_FILES = 10_000
 
 
 def new_batch_id() -> str:
@@ -62,16 +64,25 @@ def unloaded_files(df: DataFrame, loaded: DataFrame | None) -> tuple[DataFrame,
     """(rows of ``df`` from files not in ``loaded``, number of such files).
 
     The check runs on file names only: the distinct names of ``df`` (a partial
-    aggregate) anti-joined with the committed names.  The lines themselves are
+    aggregate, counted) anti-joined with the committed names; when the batch has
+    at most ``FILTER_MAX_FILES`` files, the log scan is filtered to them first.  The lines themselves are
     touched only when some of their files were loaded before, as on a replay or
     a re-delivery; then they are semi-joined with the new names, broadcast under
     a counted bound and shuffled beyond it.
     """
     files = df.select("file_name").distinct()
-    if loaded is None:
-        return df, files.count()
-    new_files = files.join(loaded.select("file_name"), "file_name", "left_anti")
-    new, total = new_files.count(), files.count()
+    total = files.count()
+    if loaded is None or total == 0:
+        return df, total
+    loaded = loaded.select("file_name")
+    if total <= FILTER_MAX_FILES:
+        # Only these names can match.  Parquet skips log row groups whose name
+        # range misses them (the log is written sorted by name), so the check
+        # reads a sliver of the log instead of every file name ever loaded.
+        names = [row.file_name for row in files.collect()]
+        loaded = loaded.where(F.col("file_name").isin(names))
+    new_files = files.join(loaded, "file_name", "left_anti")
+    new = new_files.count()
     if new == total:
         return df, new
     if new <= BROADCAST_MAX_KEYS:
@@ -96,7 +107,10 @@ def write_batch(
         writer.parquet(path)
 
     def write_log(path: str) -> None:
-        files.select("file_name").distinct().write.mode("errorifexists").parquet(path)
+        names = files.select("file_name").distinct()
+        names.repartitionByRange("file_name").sortWithinPartitions("file_name").write.mode(
+            "errorifexists"
+        ).parquet(path)
 
     publish(spark, f"{data_root(root)}/batch={batch_id}", write_data)
     publish(spark, f"{log_root(root)}/batch={batch_id}", write_log)
