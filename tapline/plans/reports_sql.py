@@ -1,4 +1,4 @@
-"""Reference SQL for the reports over ``beer_reviews``, each computing what the
+"""DuckDB SQL for the reports over ``beer_reviews``, each computing what the
 report of the same name computes.  Tests run these on DuckDB over the same
 tables and compare the results with the Spark reports.
 """

@@ -1,4 +1,4 @@
-r"""Reference SQL for the queries over line tables, each computing what the query of
+r"""DuckDB SQL for the queries over line tables, each computing what the query of
 the same name computes.  Tests run these on DuckDB over the same tables and
 compare the results with the Spark queries.
 

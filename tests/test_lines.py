@@ -18,6 +18,7 @@ from tapline.operators.validation import (
 from tapline.schema import POSITIONAL_COLUMNS
 from tapline.sources.lines import data_lines
 
+# Made-up review lines for the tests.
 VALID = "A|1|2|5.0|IPA|1|2|3|4|4.5|100"
 
 # Each case: the text of one data line after the header, and the expected

@@ -75,10 +75,10 @@ def test_totals_merge_once_per_file(spark, workdir):
     assert merge_new_files(spark, lines, root) is None
     totals = {r.name: (r.sum_overall, r.review_count) for r in latest_totals(spark, root).collect()}
     assert totals == {"A": (13.5, 3), "B": (2.0, 1)}
-    reference = {
+    expected = {
         r.name: r.review_count for r in average_with_count(parse_strict(data_lines(lines))).collect()
     }
-    assert {k: v[1] for k, v in totals.items()} == reference
+    assert {k: v[1] for k, v in totals.items()} == expected
 
 
 def _land(lines, landing):
