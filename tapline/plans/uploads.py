@@ -60,7 +60,7 @@ def load_upload_files(
         F.when(bad, F.lit("quarantine")).otherwise(F.lit("valid")).alias("kind"),
     )
     batch_id = new_batch_id()
-    write_batch(spark, root, batch_id, rows, files, partition_by=["kind"])
+    write_batch(spark, root, batch_id, rows, files, partition_by=["kind"], file_count=new_files)
     return batch_id
 
 

@@ -63,26 +63,35 @@ def committed_files(spark: SparkSession, root: str) -> DataFrame | None:
 def unloaded_files(df: DataFrame, loaded: DataFrame | None) -> tuple[DataFrame, int]:
     """(rows of ``df`` from files not in ``loaded``, number of such files).
 
-    The check runs on file names only: the distinct names of ``df`` (a partial
-    aggregate, counted) anti-joined with the committed names; when the batch has
-    at most ``FILTER_MAX_FILES`` files, the log scan is filtered to them first.  The lines themselves are
-    touched only when some of their files were loaded before, as on a replay or
-    a re-delivery; then they are semi-joined with the new names, broadcast under
-    a counted bound and shuffled beyond it.
+    The check runs on file names only, never on the lines.  A batch of at most
+    ``FILTER_MAX_FILES`` files has its names fetched (a bounded list) and looked
+    up in the log with a filter that Parquet applies to row-group statistics
+    (the log is written sorted by name), so the check reads a sliver of the log
+    instead of every name ever loaded.  A larger batch is anti-joined with the
+    log on the executors.  The lines themselves are touched only when some of
+    their files were loaded before, as on a replay or a re-delivery: they are
+    semi-joined with the new names, broadcast under a counted bound.
     """
+    spark = df.sparkSession
     files = df.select("file_name").distinct()
-    total = files.count()
-    if loaded is None or total == 0:
-        return df, total
-    loaded = loaded.select("file_name")
-    if total <= FILTER_MAX_FILES:
-        # Only these names can match.  Parquet skips log row groups whose name
-        # range misses them (the log is written sorted by name), so the check
-        # reads a sliver of the log instead of every file name ever loaded.
-        names = [row.file_name for row in files.collect()]
-        loaded = loaded.where(F.col("file_name").isin(names))
-    new_files = files.join(loaded, "file_name", "left_anti")
-    new = new_files.count()
+    sample = files.limit(FILTER_MAX_FILES + 1).collect()
+    if len(sample) <= FILTER_MAX_FILES:
+        names = [row.file_name for row in sample]
+        if loaded is None or not names:
+            return df, len(names)
+        seen = {
+            row.file_name
+            for row in loaded.where(F.col("file_name").isin(names)).select("file_name").distinct().collect()
+        }
+        new_names = [n for n in names if n not in seen]
+        if len(new_names) == len(names):
+            return df, len(names)
+        new_files = spark.createDataFrame([(n,) for n in new_names], "file_name string")
+        return df.join(F.broadcast(new_files), "file_name", "left_semi"), len(new_names)
+    if loaded is None:
+        return df, files.count()
+    new_files = files.join(loaded.select("file_name"), "file_name", "left_anti")
+    new, total = new_files.count(), files.count()
     if new == total:
         return df, new
     if new <= BROADCAST_MAX_KEYS:
@@ -97,8 +106,15 @@ def write_batch(
     data: DataFrame,
     files: DataFrame,
     partition_by: list[str] | None = None,
+    file_count: int | None = None,
 ) -> None:
-    """Publish ``data`` as batch ``batch_id``, then commit it with the files it covers."""
+    """Publish ``data`` as batch ``batch_id``, then commit it with the files it covers.
+
+    The commit entry lists the file names sorted, so later checks can skip the
+    parts of the log outside a batch's names.  A batch of at most
+    ``FILTER_MAX_FILES`` files (``file_count``, when known) is one small sorted
+    file; a larger one is range-partitioned by name.
+    """
 
     def write_data(path: str) -> None:
         writer = data.write.mode("errorifexists")
@@ -108,9 +124,11 @@ def write_batch(
 
     def write_log(path: str) -> None:
         names = files.select("file_name").distinct()
-        names.repartitionByRange("file_name").sortWithinPartitions("file_name").write.mode(
-            "errorifexists"
-        ).parquet(path)
+        if file_count is not None and file_count <= FILTER_MAX_FILES:
+            names = names.coalesce(1)
+        else:
+            names = names.repartitionByRange("file_name")
+        names.sortWithinPartitions("file_name").write.mode("errorifexists").parquet(path)
 
     publish(spark, f"{data_root(root)}/batch={batch_id}", write_data)
     publish(spark, f"{log_root(root)}/batch={batch_id}", write_log)

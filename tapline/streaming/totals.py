@@ -105,7 +105,7 @@ def merge_new_files(
         )
     )
     batch_id = new_batch_id()
-    write_batch(spark, root, batch_id, merged, files)
+    write_batch(spark, root, batch_id, merged, files, file_count=new_files)
     return batch_id
 
 
@@ -142,6 +142,6 @@ def running_totals_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     root = fresh_dir(spark, "totals")
     lines = read_review_lines(spark, base_dir)
-    merge_in_arrival_order(spark, lines, root)
+    merge_in_arrival_order(spark, lines, root, windows=2)
     merge_new_files(spark, lines, root)
     return totals_with_mean(latest_totals(spark, root))
