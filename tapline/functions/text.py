@@ -192,12 +192,28 @@ def exact_float_text(df: DataFrame, columns: list[str], suffix: str = "__text")
 # Largest number of distinct float values rendered once and broadcast as a
 # dictionary (about 50 bytes each, so ~100 MB); beyond it rendering is per row.
 DICTIONARY_MAX_VALUES = 2_000_000
-_KEY = "__float_key"
+_VALUE = "__float_value"
+_TEXT = "__float_text"
 
 
-def _key(value: Column) -> Column:
-    """The JVM's rendering of a float: one distinct string per distinct float (NaN, -0.0 too)."""
-    return value.cast(T.StringType())
+def _is_plain(value: Column) -> Column:
+    """Finite and non-zero: the values a join key keeps apart (joins merge -0.0 with 0.0)."""
+    return ~(F.isnan(value) | value.isin(float("inf"), float("-inf")) | (value == 0))
+
+
+def _special_text(value: Column, otherwise: Column) -> Column:
+    """Text for null, NaN, the infinities and the zeros; ``otherwise`` for the rest."""
+    return (
+        F.when(value.isNull(), F.lit(None).cast(T.StringType()))
+        .when(F.isnan(value), F.lit("NaN"))
+        .when(value == F.lit(float("inf")), F.lit("Infinity"))
+        .when(value == F.lit(float("-inf")), F.lit("-Infinity"))
+        .when(
+            value == 0,
+            F.when(value.cast(T.StringType()).startswith("-"), F.lit("-0.0")).otherwise(F.lit("0.0")),
+        )
+        .otherwise(otherwise)
+    )
 
 
 def with_float_text(
@@ -206,34 +222,39 @@ def with_float_text(
     """``rows`` (default ``df``) plus, for each float column ``c``, a string column ``c + suffix``.
 
     Finding the shortest digits costs far more than a lookup, and score and
-    strength columns hold few distinct values.  So the distinct values of all the
-    columns of ``df`` (a partial aggregate) are counted; up to
+    strength columns hold few distinct values.  So the distinct finite non-zero
+    values of all the columns of ``df`` (a partial aggregate) are counted; up to
     ``DICTIONARY_MAX_VALUES`` are rendered once and broadcast, and every column
-    is looked up in that one broadcast by a map-side join on the value's key.
-    More distinct values are rendered row by row.  ``rows`` may be ``df``
-    repartitioned; the dictionary is built from ``df`` itself.
+    is looked up in that one broadcast by a map-side join on the value.  NaN,
+    the infinities and the zeros are written directly.  More distinct values are
+    rendered row by row.  ``rows`` may be ``df`` repartitioned; the dictionary is
+    built from ``df`` itself.
     """
     rows = df if rows is None else rows
     if not columns:
         return rows
-    keys = (
-        df.select(F.explode(F.array(*[_key(F.col(c)) for c in columns])).alias(_KEY))
-        .where(F.col(_KEY).isNotNull())
+    values = (
+        df.select(F.explode(F.array(*[F.col(c) for c in columns])).alias(_VALUE))
+        .where(_is_plain(F.col(_VALUE)))
         .distinct()
     )
-    if keys.count() > DICTIONARY_MAX_VALUES:
-        return exact_float_text(rows, columns, suffix)
-    values = keys.select(_KEY, F.col(_KEY).cast(T.FloatType()).alias("__float_value"))
-    dictionary = F.broadcast(
-        exact_float_text(values, ["__float_value"], "__text").select(
-            _KEY, F.col("__float_value__text").alias("__float_text")
-        )
+    # The dictionary is cached when counted, so the broadcast reads it instead
+    # of scanning the input a second time; it is bounded by the count check.
+    dictionary = (
+        exact_float_text(values, [_VALUE], "__text")
+        .select(_VALUE, F.col(_VALUE + "__text").alias(_TEXT))
+        .cache()
     )
+    if dictionary.count() > DICTIONARY_MAX_VALUES:
+        dictionary.unpersist()
+        return exact_float_text(rows, columns, suffix)
+    dictionary = F.broadcast(dictionary)
     out = rows.alias("rows")
     for i, c in enumerate(columns):
         d = dictionary.alias(f"d{i}")
-        out = out.join(d, _key(F.col(c)) == F.col(f"d{i}.{_KEY}"), "left").select(
-            *[F.col(n) for n in out.columns], F.col(f"d{i}.__float_text").alias(c + suffix)
+        out = out.join(d, _is_plain(F.col(c)) & (F.col(c) == F.col(f"d{i}.{_VALUE}")), "left").select(
+            *[F.col(n) for n in out.columns],
+            _special_text(F.col(c), F.col(f"d{i}.{_TEXT}")).alias(c + suffix),
         )
     return out
 
