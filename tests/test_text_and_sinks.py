@@ -2,9 +2,11 @@
 
 import math
 import os
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from tapline.functions.text import exact_float_text, with_float_text
 from tapline.operators.aggregates import average_with_count
 from tapline.operators.projections import format_reviews
+from tapline.plans import reports
 from tapline.plans.jobs import write_table
 from tapline.schema import RESULT_SCHEMA, REVIEW_SCHEMA
 from tapline.sources.delimited import read_delimited, write_delimited
@@ -122,3 +125,30 @@ def test_average_written_and_read_back_equals_result(spark, workdir):
     back = read_delimited(spark, write_delimited(spark, result, f"{workdir}/avg"), RESULT_SCHEMA)
     assert _same(back.collect(), result.collect())
     assert back.where(F.col("name") == "Kölsch, Alt").first().review_count == 3
+
+
+def _brute_force_line(row, include_time):
+    parts = []
+    for name, dtype in REVIEW_SCHEMA_FIELDS[: 11 if include_time else 10]:
+        value = row[name]
+        if value is None:
+            parts.append("null")
+        elif dtype == "float":
+            parts.append(java_float_text(np.float32(value)))
+        else:
+            parts.append(str(value))
+    return "Beer(" + ",".join(parts) + ")"
+
+
+REVIEW_SCHEMA_FIELDS = [(f.name, f.dataType.simpleString()) for f in REVIEW_SCHEMA.fields]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("include_time", [False, True])
+def test_format_reviews_matches_brute_force_on_tables(spark, request, which, include_time):
+    base = request.getfixturevalue(which)
+    table = pq.read_table(f"{base}/beer_reviews.parquet").to_pylist()
+    want = Counter(_brute_force_line(row, include_time) for row in table)
+    query = reports.format_reviews_with_time if include_time else reports.format_reviews
+    got = Counter(r.line for r in query(spark, base).collect())
+    assert got == want
