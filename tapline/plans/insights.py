@@ -5,6 +5,8 @@
   (case, surrounding spaces) folded together, to show how much the exact-name
   report splits one beer.
 * ``monthly_average_by_name`` — rating trends per name and calendar month.
+* ``duplicate_submissions`` — reviews submitted twice, and what they do to the mean.
+* ``reexported_files`` — export files that repeat an earlier file's data lines.
 
 Each is a built-in aggregate (combined map-side, one shuffle) over one table.
 """
@@ -17,7 +19,7 @@ from pyspark.sql import types as T
 
 from tapline.operators.validation import file_verdicts
 from tapline.sources.lines import data_lines
-from tapline.sources.tables import read_reviews, read_upload_lines
+from tapline.sources.tables import read_review_lines, read_reviews, read_upload_lines
 
 # review_time values above this are taken as milliseconds: in seconds they
 # would lie after the year 5000.
@@ -95,3 +97,72 @@ def normalized_name_average(spark: SparkSession, base_dir: str) -> DataFrame:
 def monthly_average_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean overall score and count per name and calendar month of the review."""
     return monthly_averages(read_reviews(spark, base_dir))
+
+
+def repeated_submissions(reviews: DataFrame) -> DataFrame:
+    """Per name: rows, rows that repeat an identical earlier row, and the mean with and without them.
+
+    Identical rows are grouped on all columns (one shuffle; distinct rows spread
+    evenly whatever the name), then folded per name.
+    """
+    copies = reviews.groupBy(*reviews.columns).agg(F.count(F.lit(1)).alias("copies"))
+    overall = F.col("overall").cast(T.DoubleType())
+    scored = F.col("overall").isNotNull()
+    return copies.groupBy("name").agg(
+        F.sum("copies").cast(T.LongType()).alias("review_count"),
+        F.sum(F.col("copies") - 1).cast(T.LongType()).alias("repeat_count"),
+        (F.sum(overall * F.col("copies")) / F.sum(F.when(scored, F.col("copies")))).alias("avg_overall"),
+        F.avg(overall).alias("avg_overall_without_repeats"),
+    )
+
+
+def file_fingerprints(data: DataFrame) -> DataFrame:
+    """Per file: its number of data lines and an order-independent fingerprint of them.
+
+    Two 64-bit hashes of each line are combined by exclusive-or and by exact sum,
+    so files holding the same data lines in any order share a fingerprint.
+    """
+    h1 = F.xxhash64(F.col("line"))
+    h2 = F.xxhash64(F.lit("tapline"), F.col("line"))
+    return data.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("data_lines"),
+        F.bit_xor(h1).alias("fp_xor"),
+        F.sum(h2.cast(T.DecimalType(38, 0))).alias("fp_sum"),
+        F.min("arrived_at").alias("arrived_at"),
+    )
+
+
+def repeated_files(lines: DataFrame) -> DataFrame:
+    """Files whose data lines repeat those of an earlier file under another name.
+
+    Each such file is listed with the earliest file (by arrival, then name) that
+    holds the same data lines.  Files are grouped by fingerprint with an
+    aggregate, so a fingerprint shared by many files costs one row per file and
+    no pairs are formed.
+    """
+    prints = file_fingerprints(data_lines(lines)).where(F.col("data_lines") > 0)
+    key = ["data_lines", "fp_xor", "fp_sum"]
+    first = prints.groupBy(*key).agg(
+        F.min(F.struct("arrived_at", "file_name")).alias("first"), F.count(F.lit(1)).alias("files")
+    ).where(F.col("files") > 1)
+    return (
+        prints.join(first, key)
+        .where(F.col("file_name") != F.col("first.file_name"))
+        .select(
+            "file_name",
+            F.col("first.file_name").alias("earlier_file_name"),
+            "data_lines",
+            "arrived_at",
+            F.col("first.arrived_at").alias("earlier_arrived_at"),
+        )
+    )
+
+
+def duplicate_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per name: reviews, exact repeats, and the mean overall score with and without them."""
+    return repeated_submissions(read_reviews(spark, base_dir))
+
+
+def reexported_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export files that repeat an earlier export's data lines, with that earlier file."""
+    return repeated_files(read_review_lines(spark, base_dir))

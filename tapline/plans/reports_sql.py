@@ -79,3 +79,16 @@ SELECT name,
        COUNT(overall) AS review_count
 FROM beer_reviews GROUP BY 1, 2
 """
+
+DUPLICATE_SUBMISSIONS_SQL = """
+WITH copies AS (
+  SELECT name, overall, COUNT(*) AS copies FROM beer_reviews
+  GROUP BY name, beer_id, brewer_id, abv, style, appearance, aroma, palate, taste, overall, review_time
+)
+SELECT name,
+       CAST(SUM(copies) AS BIGINT) AS review_count,
+       CAST(SUM(copies - 1) AS BIGINT) AS repeat_count,
+       SUM(CAST(overall AS DOUBLE) * copies) / SUM(CASE WHEN overall IS NOT NULL THEN copies END) AS avg_overall,
+       AVG(CAST(overall AS DOUBLE)) AS avg_overall_without_repeats
+FROM copies GROUP BY name
+"""

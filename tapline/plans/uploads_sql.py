@@ -144,3 +144,26 @@ SELECT split_part(file_name, '/', 2) AS partner,
        COUNT(*) FILTER (WHERE bad_lines = 0) AS accepted_files
 FROM verdicts GROUP BY 1
 """
+
+REEXPORTED_FILES_SQL = """
+WITH firsts AS (
+  SELECT file_name, MIN(line_no) AS first_no FROM review_lines GROUP BY file_name
+),
+data AS (
+  SELECT r.file_name, r.line, r.arrived_at
+  FROM review_lines r JOIN firsts ON r.file_name = firsts.file_name
+  WHERE r.line_no <> firsts.first_no AND r.line <> ''
+),
+files AS (
+  SELECT file_name, COUNT(*) AS data_lines, MIN(arrived_at) AS arrived_at,
+         string_agg(line, chr(10) ORDER BY line) AS content
+  FROM data GROUP BY file_name
+),
+ranked AS (
+  SELECT *, FIRST_VALUE(file_name) OVER (PARTITION BY content ORDER BY arrived_at, file_name) AS earlier_file_name,
+         FIRST_VALUE(arrived_at) OVER (PARTITION BY content ORDER BY arrived_at, file_name) AS earlier_arrived_at
+  FROM files
+)
+SELECT file_name, earlier_file_name, data_lines, arrived_at, earlier_arrived_at
+FROM ranked WHERE file_name <> earlier_file_name
+"""
