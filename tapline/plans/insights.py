@@ -57,7 +57,7 @@ def average_by_folded_name(reviews: DataFrame) -> DataFrame:
         F.count("overall").alias("n"),
     )
     return per_spelling.groupBy("name_key").agg(
-        (F.sum("total") / F.sum("n").cast(T.DoubleType())).alias("avg_overall"),
+        F.try_divide(F.sum("total"), F.sum("n").cast(T.DoubleType())).alias("avg_overall"),
         F.sum("n").cast(T.LongType()).alias("review_count"),
         F.count(F.lit(1)).alias("spellings"),
     )
