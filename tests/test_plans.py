@@ -1,7 +1,9 @@
 """Physical plans: one shuffle per aggregate, pruned scans, no Python in the hot path."""
 
+from lines_util import line_table, with_header
 from tapline.plans import reports
 from tapline.plans.jobs import scan_reviews
+from tapline.sources.lines import data_lines
 
 
 def plan_text(df) -> str:
@@ -36,3 +38,14 @@ def test_line_scan_plan_has_map_side_first_line_removal(spark, sf001):
 
 def test_text_rendering_stays_in_the_jvm(spark, sf001):
     assert no_python(plan_text(reports.format_reviews(spark, sf001)))
+
+
+def test_shuffled_first_line_removal_is_keyed_per_line(spark):
+    # Made-up files: one holds a third of all lines.
+    files = {"hot": with_header(*["A|1|2|5.0|IPA|1|2|3|4|4.5|100"] * 60)}
+    files.update({f"f{i}": with_header("B|1|2|5.0|IPA|1|2|3|4|4.5|100") for i in range(60)})
+    df = data_lines(line_table(spark, files), broadcast_max_files=0)
+    plan = plan_text(df)
+    assert "hashpartitioning(file_name" in plan and "line_no" in plan.split("hashpartitioning(file_name", 1)[1][:60]
+    assert "Union" in plan
+    assert df.count() == 60 + 60
