@@ -15,9 +15,17 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+def _checkpoint_root(session) -> str:
+    """The session's checkpoint folder; a new local one only when none is set."""
+    root = session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()
+    if not root:
+        root = tempfile.mkdtemp(prefix="tapline-checkpoints-")
+        session.sparkContext.setCheckpointDir(root)
+    return root.removeprefix("file:")
+
+
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="tapline-tests-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("tapline-tests")
@@ -25,13 +33,16 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    root = _checkpoint_root(session)
+    Path(root).mkdir(parents=True, exist_ok=True)
+    run_dir = tempfile.mkdtemp(dir=root, prefix="tapline-tests-")
+    session.tapline_test_dir = run_dir
     yield session
     session.stop()
-    shutil.rmtree(scratch, ignore_errors=True)
+    shutil.rmtree(run_dir, ignore_errors=True)
 
 
 @pytest.fixture(scope="session")
@@ -51,7 +62,5 @@ def odd() -> str:
 
 @pytest.fixture()
 def workdir(spark):
-    """A new folder under the session's checkpoint root."""
-    root = spark.conf.get("spark.checkpoint.dir")
-    Path(root).mkdir(parents=True, exist_ok=True)
-    return tempfile.mkdtemp(dir=root, prefix="case-")
+    """A new folder under this test run's folder in the checkpoint root."""
+    return tempfile.mkdtemp(dir=spark.tapline_test_dir, prefix="case-")
