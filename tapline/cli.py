@@ -49,6 +49,7 @@ REPORTS = {
                 "monthly_average_by_name",
                 "duplicate_submissions",
                 "reexported_files",
+                "top_rated_by_style",
             ],
         ),
     ]

@@ -7,13 +7,15 @@
 * ``monthly_average_by_name`` — rating trends per name and calendar month.
 * ``duplicate_submissions`` — reviews submitted twice, and what they do to the mean.
 * ``reexported_files`` — export files that repeat an earlier file's data lines.
+* ``top_rated_by_style`` — the best-rated names of each style.
 
-Each is a built-in aggregate (combined map-side, one shuffle) over one table.
+Each is built from built-in aggregates (combined map-side before their shuffle)
+over one table; the top-k report ranks with a window after aggregating.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -166,3 +168,36 @@ def duplicate_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
 def reexported_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export files that repeat an earlier export's data lines, with that earlier file."""
     return repeated_files(read_review_lines(spark, base_dir))
+
+
+def top_rated(
+    reviews: DataFrame, group: str = "style", key: str = "name", top: int = 10, min_reviews: int = 10
+) -> DataFrame:
+    """Per ``group``, the ``top`` keys by mean overall score among keys with enough scored reviews.
+
+    Ranking happens after aggregating per (group, key), so each window partition
+    holds one row per key of a group however many reviews the group has.  Ties
+    are broken by more reviews, then by key, so the ranking is deterministic.
+    """
+    means = average_by(reviews, [group, key]).where(F.col("review_count") >= min_reviews)
+    order = Window.partitionBy(group).orderBy(
+        F.col("avg_overall").desc(), F.col("review_count").desc(), F.col(key).asc()
+    )
+    return (
+        means.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= top)
+        .select(group, "rank", key, "avg_overall", "review_count")
+    )
+
+
+def average_by(reviews: DataFrame, keys: list[str]) -> DataFrame:
+    """Mean overall score and count of scored reviews per combination of ``keys``."""
+    return reviews.groupBy(*keys).agg(
+        F.avg(F.col("overall").cast(T.DoubleType())).alias("avg_overall"),
+        F.count("overall").alias("review_count"),
+    )
+
+
+def top_rated_by_style(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per style, the ten best-rated names among those with at least ten scored reviews."""
+    return top_rated(read_reviews(spark, base_dir))

@@ -92,3 +92,16 @@ SELECT name,
        AVG(CAST(overall AS DOUBLE)) AS avg_overall_without_repeats
 FROM copies GROUP BY name
 """
+
+TOP_RATED_BY_STYLE_SQL = """
+WITH means AS (
+  SELECT style, name, AVG(CAST(overall AS DOUBLE)) AS avg_overall, COUNT(overall) AS review_count
+  FROM beer_reviews GROUP BY style, name
+  HAVING COUNT(overall) >= 10
+),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY style ORDER BY avg_overall DESC, review_count DESC, name ASC) AS rank
+  FROM means
+)
+SELECT style, CAST(rank AS INTEGER) AS rank, name, avg_overall, review_count FROM ranked WHERE rank <= 10
+"""
