@@ -8,6 +8,13 @@ are keyed by source file name, so a micro-batch that runs again after a stop
 finds its files already merged and changes nothing: each file counts exactly
 once.  Late files are merged whenever they arrive; nothing is dropped for
 lateness.
+
+Why ``foreachBatch`` rather than a streaming aggregation: skipping each file's
+first line needs a per-file aggregate joined back to the lines, which a
+streaming plan cannot do before its own aggregate, whereas a micro-batch is an
+ordinary DataFrame whose files arrived whole.  The totals then live in a table
+that any batch job can read, and keeping them keyed by source file makes the
+sink exactly-once without relying on the state store.
 """
 
 from __future__ import annotations
