@@ -12,6 +12,9 @@ batch.  Batch ids sort in the order they were made.
 
 The commit entries also record which source files are already in the table, so a
 rerun over the same files finds nothing new and changes nothing.
+
+One job writes to a table root at a time (one scheduled load, or one streaming
+query whose checkpoint Spark already guards); readers may run at any time.
 """
 
 from __future__ import annotations
