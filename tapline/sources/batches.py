@@ -70,10 +70,13 @@ def unloaded_files(df: DataFrame, loaded: DataFrame | None) -> tuple[DataFrame,
     ``FILTER_MAX_FILES`` files has its names fetched (a bounded list) and looked
     up in the log with a filter that Parquet applies to row-group statistics
     (the log is written sorted by name), so the check reads a sliver of the log
-    instead of every name ever loaded.  A larger batch is anti-joined with the
-    log on the executors.  The lines themselves are touched only when some of
-    their files were loaded before, as on a replay or a re-delivery: they are
-    semi-joined with the new names, broadcast under a counted bound.
+    instead of every name ever loaded.  A larger batch is joined with the log on
+    the executors, by file name only.  The lines themselves are touched only
+    when some of their files were loaded before, as on a replay or a
+    re-delivery: they are joined with whichever list — names already loaded or
+    names new — is under the broadcast bound, map-side.  Only when both lists
+    are huge do the lines shuffle by file name, where adaptive execution splits
+    a hot file's share.
     """
     spark = df.sparkSession
     files = df.select("file_name").distinct()
@@ -93,12 +96,18 @@ def unloaded_files(df: DataFrame, loaded: DataFrame | None) -> tuple[DataFrame,
         return df.join(F.broadcast(new_files), "file_name", "left_semi"), len(new_names)
     if loaded is None:
         return df, files.count()
-    new_files = files.join(loaded.select("file_name"), "file_name", "left_anti")
-    new, total = new_files.count(), files.count()
-    if new == total:
+    old_files = files.join(loaded.select("file_name").distinct(), "file_name", "left_semi")
+    old, total = old_files.count(), files.count()
+    new = total - old
+    if old == 0:
         return df, new
+    # Broadcast whichever name list is small, so the lines never shuffle by
+    # file name (one file may hold a large share of them).
+    if old <= BROADCAST_MAX_KEYS:
+        return df.join(F.broadcast(old_files), "file_name", "left_anti"), new
+    new_files = files.join(old_files, "file_name", "left_anti")
     if new <= BROADCAST_MAX_KEYS:
-        new_files = F.broadcast(new_files)
+        return df.join(F.broadcast(new_files), "file_name", "left_semi"), new
     return df.join(new_files, "file_name", "left_semi"), new
 
 

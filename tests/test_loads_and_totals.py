@@ -143,3 +143,19 @@ def test_crlf_aware_quarantine_keeps_lines_as_stored(spark, workdir):
     load_upload_files(spark, lines, root, strip_cr=True)
     assert [r.line for r in quarantined_lines(spark, root).collect()] == [BAD + "\r"]
     assert loaded_reviews(spark, root).count() == 1
+
+
+def test_large_batch_path_of_the_loaded_check(spark, monkeypatch):
+    import tapline.sources.batches as batches
+
+    # Force the path for batches above the name-filter bound.
+    monkeypatch.setattr(batches, "FILTER_MAX_FILES", 1)
+    lines = line_table(spark, {"a": with_header(GOOD), "b": with_header(OTHER), "c": with_header(GOOD)})
+    loaded = spark.createDataFrame([("a",), ("zz",)], "file_name string")
+    rest, new = batches.unloaded_files(lines, loaded)
+    assert new == 2 and sorted({r.file_name for r in rest.collect()}) == ["b", "c"]
+    monkeypatch.setattr(batches, "BROADCAST_MAX_KEYS", 0)
+    rest, new = batches.unloaded_files(lines, loaded)
+    assert new == 2 and sorted({r.file_name for r in rest.collect()}) == ["b", "c"]
+    rest, new = batches.unloaded_files(lines, spark.createDataFrame([("q",)], "file_name string"))
+    assert new == 3 and rest.count() == lines.count()
