@@ -9,9 +9,12 @@ digits are found here: the first precision (1 to 9 significant digits) whose
 rounding of the exact value (half to even, so a tie takes the even digit) reads
 back as the same float.
 
-The rendering is built in four projections (exact expansion; shortest
-precision; digits and exponent at that precision; the final layout).  Each piece is computed once per row and
-referenced by name, which keeps the generated code small.
+``exact_float_text`` renders row by row in four projections (exact expansion;
+shortest precision; digits and exponent at that precision; the final layout),
+each piece computed once and referenced by name to keep the generated code
+small.  ``with_float_text`` renders each distinct value of the input once that
+way and looks the rest up in a broadcast dictionary, since float columns of
+review data hold few distinct values.
 """
 
 from __future__ import annotations
