@@ -50,6 +50,7 @@ REPORTS = {
                 "duplicate_submissions",
                 "reexported_files",
                 "top_rated_by_style",
+                "review_time_units",
             ],
         ),
     ]

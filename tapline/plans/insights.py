@@ -8,6 +8,7 @@
 * ``duplicate_submissions`` — reviews submitted twice, and what they do to the mean.
 * ``reexported_files`` — export files that repeat an earlier file's data lines.
 * ``top_rated_by_style`` — the best-rated names of each style.
+* ``review_time_units`` — reviews whose time was stored in milliseconds.
 
 Each is built from built-in aggregates (combined map-side before their shuffle)
 over one table; the top-k report ranks with a window after aggregating.
@@ -201,3 +202,25 @@ def average_by(reviews: DataFrame, keys: list[str]) -> DataFrame:
 def top_rated_by_style(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per style, the ten best-rated names among those with at least ten scored reviews."""
     return top_rated(read_reviews(spark, base_dir))
+
+
+def millisecond_times(reviews: DataFrame) -> DataFrame:
+    """Reviews whose review_time is in milliseconds, with the time read both ways.
+
+    The filter on review_time reaches the Parquet scan, so row groups whose
+    times are all plausible seconds are skipped.
+    """
+    seconds = review_seconds(F.col("review_time"))
+    return reviews.where(F.col("review_time") >= F.lit(MILLISECOND_TIMES_FROM)).select(
+        "name",
+        "beer_id",
+        "brewer_id",
+        "review_time",
+        seconds.alias("review_seconds"),
+        F.date_from_unix_date(F.floor(seconds / 86400).cast(T.IntegerType())).alias("review_date"),
+    )
+
+
+def review_time_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews stored with a millisecond review_time, with seconds and UTC date."""
+    return millisecond_times(read_reviews(spark, base_dir))

@@ -105,3 +105,10 @@ ranked AS (
 )
 SELECT style, CAST(rank AS INTEGER) AS rank, name, avg_overall, review_count FROM ranked WHERE rank <= 10
 """
+
+REVIEW_TIME_UNITS_SQL = """
+SELECT name, beer_id, brewer_id, review_time,
+       CAST(floor(review_time / 1000) AS BIGINT) AS review_seconds,
+       CAST(DATE '1970-01-01' + CAST(floor(floor(review_time / 1000) / 86400) AS INTEGER) AS DATE) AS review_date
+FROM beer_reviews WHERE review_time >= 100000000000
+"""
