@@ -73,10 +73,21 @@ def review_seconds(review_time: Column) -> Column:
     ).cast(T.LongType())
 
 
+# Seconds from 1970 of the first and last instants of years 1 to 9999.
+FIRST_SECOND = -62135596800
+LAST_SECOND = 253402300799
+
+
+def review_date(review_time: Column) -> Column:
+    """UTC date of a review (independent of the session time zone); null outside years 1-9999."""
+    seconds = review_seconds(review_time)
+    days = F.floor(seconds / 86400).cast(T.IntegerType())
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), F.date_from_unix_date(days))
+
+
 def review_month(review_time: Column) -> Column:
-    """First day of the UTC calendar month of a review (independent of the session time zone)."""
-    days = F.floor(review_seconds(review_time) / 86400).cast(T.IntegerType())
-    return F.trunc(F.date_from_unix_date(days), "month")
+    """First day of the UTC calendar month of a review; null outside years 1-9999."""
+    return F.trunc(review_date(review_time), "month")
 
 
 def monthly_averages(reviews: DataFrame) -> DataFrame:
@@ -217,7 +228,7 @@ def millisecond_times(reviews: DataFrame) -> DataFrame:
         "brewer_id",
         "review_time",
         seconds.alias("review_seconds"),
-        F.date_from_unix_date(F.floor(seconds / 86400).cast(T.IntegerType())).alias("review_date"),
+        review_date(F.col("review_time")).alias("review_date"),
     )
 
 

@@ -108,3 +108,19 @@ def test_report_matches_reference_sql(spark, request, which, name, sql):
     got = spark_rows(getattr(reports, name)(spark, base))
     want = duckdb_rows(sql, {"beer_reviews": f"{base}/beer_reviews.parquet"})
     assert normalized(got) == normalized(want)
+
+
+def test_time_reports_survive_absurd_times(spark):
+    from tapline.plans.insights import millisecond_times, monthly_averages
+
+    # Made-up reviews: seconds, milliseconds and a time no calendar can hold.
+    rows = [
+        ("T", 1, 1, 5.0, "S", 1.0, 1.0, 1.0, 1.0, 4.0, 1_600_000_000),
+        ("T", 1, 1, 5.0, "S", 1.0, 1.0, 1.0, 1.0, 2.0, 1_600_000_000_000),
+        ("T", 1, 1, 5.0, "S", 1.0, 1.0, 1.0, 1.0, 3.0, 9_000_000_000_000_000_000),
+    ]
+    df = spark.createDataFrame(rows, REVIEW_SCHEMA)
+    months = {(r.month and r.month.isoformat(), r.review_count, r.avg_overall) for r in monthly_averages(df).collect()}
+    assert months == {("2020-09-01", 2, 3.0), (None, 1, 3.0)}
+    ms = {(r.review_seconds, r.review_date and r.review_date.isoformat()) for r in millisecond_times(df).collect()}
+    assert ms == {(1_600_000_000, "2020-09-13"), (9_000_000_000_000_000, None)}
