@@ -20,7 +20,7 @@ from tapline.schema import POSITIONAL_COLUMNS, RESULT_SCHEMA, REVIEW_COLUMNS
 from tapline.session import fresh_dir
 from tapline.sources.delimited import read_delimited, write_delimited
 from tapline.sources.lines import data_lines
-from tapline.sources.publish import publish
+from tapline.sources.sinks import write_table
 from tapline.sources.tables import read_review_lines, read_reviews, read_upload_lines, table_path
 from tapline.sources.text_files import read_text_lines
 
@@ -67,11 +67,6 @@ def read_line_source(spark: SparkSession, location: str, source_format: str = "l
     raise ValueError(f"unknown source format {source_format!r}; use 'lines' or 'text'")
 
 
-def write_table(spark: SparkSession, df: DataFrame, location: str) -> str:
-    """Write ``df`` as a Parquet table to the new folder ``location``, all or nothing."""
-    return publish(spark, location, lambda path: df.write.mode("errorifexists").parquet(path))
-
-
 def ingest_export(
     spark: SparkSession, lines_location: str, output_location: str, source_format: str = "lines"
 ) -> str:

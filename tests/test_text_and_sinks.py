@@ -152,3 +152,15 @@ def test_format_reviews_matches_brute_force_on_tables(spark, request, which, inc
     query = reports.format_reviews_with_time if include_time else reports.format_reviews
     got = Counter(r.line for r in query(spark, base).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "delimited"])
+def test_write_result_formats(spark, workdir, fmt):
+    from tapline.sources.sinks import write_result
+
+    result = _result(spark, NAMES)
+    out = write_result(spark, result, f"{workdir}/{fmt}", fmt)
+    back = spark.read.parquet(out) if fmt == "parquet" else read_delimited(spark, out, RESULT_SCHEMA)
+    assert _same(back.collect(), result.collect())
+    with pytest.raises(ValueError):
+        write_result(spark, result, f"{workdir}/other", "json")
