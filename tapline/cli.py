@@ -51,6 +51,7 @@ REPORTS = {
                 "reexported_files",
                 "top_rated_by_style",
                 "review_time_units",
+                "reuploaded_files",
             ],
         ),
     ]

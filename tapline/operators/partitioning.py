@@ -1,6 +1,6 @@
 """Spread CPU-heavy row work over every core when the input has few splits.
 
-Parsing review lines and rendering records as text cost CPU per row.  Spark
+Parsing and validating review lines costs CPU per row.  Spark
 splits Parquet input by row group, so a small table stored as one row group
 scans in a single task and leaves the other cores idle.  When the scan has fewer
 partitions than the session's default parallelism, the rows are dealt

@@ -6,7 +6,8 @@
   report splits one beer.
 * ``monthly_average_by_name`` — rating trends per name and calendar month.
 * ``duplicate_submissions`` — reviews submitted twice, and what they do to the mean.
-* ``reexported_files`` — export files that repeat an earlier file's data lines.
+* ``reexported_files``, ``reuploaded_files`` — export or upload files that repeat an
+  earlier file's data lines.
 * ``top_rated_by_style`` — the best-rated names of each style.
 * ``review_time_units`` — reviews whose time was stored in milliseconds.
 
@@ -235,3 +236,8 @@ def millisecond_times(reviews: DataFrame) -> DataFrame:
 def review_time_units(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reviews stored with a millisecond review_time, with seconds and UTC date."""
     return millisecond_times(read_reviews(spark, base_dir))
+
+
+def reuploaded_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Partner upload files that repeat an earlier upload's data lines, with that earlier file."""
+    return repeated_files(read_upload_lines(spark, base_dir))

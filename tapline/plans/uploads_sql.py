@@ -167,3 +167,5 @@ ranked AS (
 SELECT file_name, earlier_file_name, data_lines, arrived_at, earlier_arrived_at
 FROM ranked WHERE file_name <> earlier_file_name
 """
+
+REUPLOADED_FILES_SQL = REEXPORTED_FILES_SQL.replace("review_lines", "upload_lines")
