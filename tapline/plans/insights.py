@@ -135,7 +135,8 @@ def file_fingerprints(data: DataFrame) -> DataFrame:
     """Per file: its number of data lines and an order-independent fingerprint of them.
 
     Two 64-bit hashes of each line are combined by exclusive-or and by exact sum,
-    so files holding the same data lines in any order share a fingerprint.
+    so files holding the same data lines in any order share a fingerprint; files
+    with different lines share one only by a coincidence of both hashes.
     """
     h1 = F.xxhash64(F.col("line"))
     h2 = F.xxhash64(F.lit("tapline"), F.col("line"))

@@ -49,3 +49,24 @@ def test_shuffled_first_line_removal_is_keyed_per_line(spark):
     assert "hashpartitioning(file_name" in plan and "line_no" in plan.split("hashpartitioning(file_name", 1)[1][:60]
     assert "Union" in plan
     assert df.count() == 60 + 60
+
+
+def _named_queries():
+    import inspect
+
+    from tapline.plans import insights, jobs
+
+    found = []
+    for module in (reports, insights, jobs):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == module.__name__ and params == ["spark", "base_dir"]:
+                found.append((f"{module.__name__.rsplit('.', 1)[1]}.{name}", fn))
+    return found
+
+
+def test_every_named_query_plans_without_python(spark, sf001):
+    queries = _named_queries()
+    assert len(queries) >= 30
+    for label, fn in queries:
+        assert no_python(plan_text(fn(spark, sf001))), label
