@@ -1,6 +1,6 @@
 """Command-line entry point for the batch and streaming jobs.
 
-Run with ``spark-submit tapline/cli.py <command> ...`` (or ``python -m tapline.cli``)
+Run with ``spark-submit tapline/cli.py <command> ...`` (or ``python -m tapline``)
 so the cluster's session settings apply.  Every command takes its input and
 output locations as arguments.
 """
