@@ -19,6 +19,8 @@ review data hold few distinct values.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -236,22 +238,17 @@ def with_float_text(
     rows = df if rows is None else rows
     if not columns:
         return rows
-    values = (
-        df.select(F.explode(F.array(*[F.col(c) for c in columns])).alias(_VALUE))
-        .where(_is_plain(F.col(_VALUE)))
-        .distinct()
-    )
-    # The dictionary is cached when counted, so the broadcast reads it instead
-    # of scanning the input a second time; it is bounded by the count check.
-    dictionary = (
-        exact_float_text(values, [_VALUE], "__text")
-        .select(_VALUE, F.col(_VALUE + "__text").alias(_TEXT))
-        .cache()
-    )
-    if dictionary.count() > DICTIONARY_MAX_VALUES:
-        dictionary.unpersist()
+    # One single-column scan per column, each reduced to its distinct values
+    # before the union: the scans run as parallel tasks and read each column once.
+    per_column = [
+        df.select(F.col(c).alias(_VALUE)).where(_is_plain(F.col(_VALUE))).distinct() for c in columns
+    ]
+    values = reduce(DataFrame.unionByName, per_column).distinct()
+    if values.count() > DICTIONARY_MAX_VALUES:
         return exact_float_text(rows, columns, suffix)
-    dictionary = F.broadcast(dictionary)
+    dictionary = F.broadcast(
+        exact_float_text(values, [_VALUE], "__text").select(_VALUE, F.col(_VALUE + "__text").alias(_TEXT))
+    )
     out = rows.alias("rows")
     for i, c in enumerate(columns):
         d = dictionary.alias(f"d{i}")
