@@ -159,3 +159,30 @@ def test_large_batch_path_of_the_loaded_check(spark, monkeypatch):
     assert new == 2 and sorted({r.file_name for r in rest.collect()}) == ["b", "c"]
     rest, new = batches.unloaded_files(lines, spark.createDataFrame([("q",)], "file_name string"))
     assert new == 3 and rest.count() == lines.count()
+
+
+def test_stream_crash_between_publish_and_commit_counts_once(spark, workdir, monkeypatch):
+    import tapline.sources.batches as batches
+
+    landing, totals, ckpt = f"{workdir}/landing", f"{workdir}/totals", f"{workdir}/ckpt"
+    _land(line_table(spark, {"e1": with_header(GOOD, OTHER), "e2": with_header(GOOD)}), landing)
+    real_publish = batches.publish
+    calls = {"log": 0}
+
+    def crash_on_first_commit(spark_, location, write):
+        if "/log/" in location and calls["log"] == 0:
+            calls["log"] += 1
+            raise RuntimeError("stopped before the commit entry")
+        return real_publish(spark_, location, write)
+
+    monkeypatch.setattr(batches, "publish", crash_on_first_commit)
+    query = start_running_totals(spark, landing, totals, ckpt)
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert calls["log"] == 1
+    assert current_means(spark, totals).count() == 0
+    start_running_totals(spark, landing, totals, ckpt).awaitTermination()
+    means = {r.name: (r.avg_overall, r.review_count) for r in current_means(spark, totals).collect()}
+    assert means == {"A": (4.5, 2), "B": (2.0, 1)}
