@@ -2,9 +2,9 @@
 
 All three modes share one parse: split the line on '|' once, parse every field
 once (anchored regular expressions, then ``try_cast``), and name the first field
-that did not parse, or a wrong field count, as the line's fault.  The checks cover every field of the line, including those no later
-step reads, because the check is a filter on the raw line that column pruning
-cannot remove.
+that did not parse, or a wrong field count, as the line's fault.  The strict
+check covers every field of the line, including those no later step reads: it
+is a filter on the fault of the whole line, which column pruning cannot remove.
 """
 
 from __future__ import annotations
