@@ -103,7 +103,7 @@ ORACLES = [
 
 @pytest.mark.parametrize("name,sql", ORACLES, ids=[n for n, _ in ORACLES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_report_matches_reference_sql(spark, request, which, name, sql):
+def test_report_matches_duckdb_sql(spark, request, which, name, sql):
     base = request.getfixturevalue(which)
     got = spark_rows(getattr(reports, name)(spark, base))
     want = duckdb_rows(sql, {"beer_reviews": f"{base}/beer_reviews.parquet"})

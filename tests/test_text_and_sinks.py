@@ -21,7 +21,7 @@ from tapline.sources.delimited import read_delimited, write_delimited
 
 
 def java_float_text(x: np.float32) -> str:
-    """Brute-force reference: the shortest round-tripping digits, laid out as Java does."""
+    """Brute force: the shortest round-tripping digits, laid out as Java does."""
     if np.isnan(x):
         return "NaN"
     if np.isinf(x):
