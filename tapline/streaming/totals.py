@@ -112,25 +112,27 @@ def merge_new_files(
 def merge_in_arrival_order(
     spark: SparkSession, lines: DataFrame, root: str, windows: int = 3, **options
 ) -> list[str]:
-    """Merge the files of ``lines`` in ``windows`` batches of increasing ``arrived_at``.
+    """Merge the files of ``lines`` in up to ``windows`` batches of increasing ``arrived_at``.
 
     Window bounds are approximate quantiles of the arrival time (one small job);
-    every line of a file shares its arrival time, so each file lands whole in one
-    window.  Returns the ids of the merges made.
+    the windows are disjoint ranges and every line of a file shares its arrival
+    time, so each file lands whole in exactly one batch.  Returns the ids of the
+    merges made.
     """
+    t = F.col("arrived_at").cast(T.DoubleType())
     probs = [i / windows for i in range(1, windows)]
-    bounds = lines.select(F.col("arrived_at").cast(T.DoubleType()).alias("t")).approxQuantile(
-        "t", probs, 0.01
-    )
+    bounds = sorted(set(lines.select(t.alias("t")).approxQuantile("t", probs, 0.01)))
+    edges = [None, *bounds, None]
     made = []
-    for bound in sorted(set(bounds)):
-        window = lines.where(F.col("arrived_at").cast(T.DoubleType()) <= F.lit(bound))
+    for low, high in zip(edges, edges[1:]):
+        window = lines
+        if low is not None:
+            window = window.where((t > F.lit(low)) | (t.isNull() if high is None else F.lit(False)))
+        if high is not None:
+            window = window.where(t <= F.lit(high))
         batch = merge_new_files(spark, window, root, **options)
         if batch:
             made.append(batch)
-    last = merge_new_files(spark, lines, root, **options)
-    if last:
-        made.append(last)
     return made
 
 
