@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections import Counter
 
@@ -13,6 +14,8 @@ def _norm(value, places):
         if math.isnan(value):
             return "NaN"
         return round(value, places)
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return value
 
 
