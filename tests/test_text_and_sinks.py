@@ -143,7 +143,7 @@ def _brute_force_line(row, include_time):
 REVIEW_SCHEMA_FIELDS = [(f.name, f.dataType.simpleString()) for f in REVIEW_SCHEMA.fields]
 
 
-@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("which", ["sf001", "odd", "sf01"])
 @pytest.mark.parametrize("include_time", [False, True])
 def test_format_reviews_matches_brute_force_on_tables(spark, request, which, include_time):
     base = request.getfixturevalue(which)
