@@ -85,7 +85,7 @@ def read_delimited(
     value.  Empty numeric fields read as null; text fields keep the empty string.
     """
     header = separator.join(schema.fieldNames())
-    lines = spark.read.option("lineSep", "\n").option("encoding", "UTF-8").text(location)
+    lines = spark.read.option("lineSep", "\n").text(location)
     fields = split_fields(F.col("value"), separator)
     typed = []
     for i, f in enumerate(schema.fields):

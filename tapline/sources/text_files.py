@@ -28,10 +28,9 @@ def read_text_lines(
     location: str,
     *,
     line_separator: str = "\n",
-    encoding: str = "UTF-8",
     broadcast_max_blocks: int = BROADCAST_MAX_BLOCKS,
 ) -> DataFrame:
-    """The text files under ``location`` as a line table, one row per physical line.
+    """The UTF-8 text files under ``location`` as a line table, one row per physical line.
 
     Lines end at ``line_separator`` only (so a carriage return before ``\\n``
     stays in the line, as a CRLF-aware reader expects); empty lines are kept.
@@ -39,7 +38,6 @@ def read_text_lines(
     """
     raw = (
         spark.read.option("lineSep", line_separator)
-        .option("encoding", encoding)
         .text(location)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
