@@ -68,3 +68,30 @@ def test_average_job_on_raw_files(spark, workdir):
     _write(folder, "b.psv", ["A|9|9|5.0|IPA|1|2|3|4|1.0|1", "B|3|4|6.0|Stout|2|2|2|2|2.0|200"])
     out = review_average(spark, str(folder), f"{workdir}/avg", by_position=True, source_format="text")
     assert sorted(map(tuple, spark.read.parquet(out).collect())) == [("A", 4.0, 2), ("B", 2.0, 1)]
+
+
+def test_line_numbers_match_python_for_random_files_and_splits(spark, workdir):
+    import random
+
+    rng = random.Random(11)
+    # Made-up text: random lengths, empty lines, carriage returns and multi-byte characters.
+    alphabet = ["a", "b", "|", " ", "ö", "月", "\r", "7"]
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for case in range(4):
+            folder = Path(workdir) / f"raw{case}"
+            folder.mkdir()
+            expected = []
+            for f in range(rng.randint(1, 4)):
+                lines = [
+                    "".join(rng.choice(alphabet) for _ in range(rng.choice([0, 1, 5, 30, 120])))
+                    for _ in range(rng.randint(1, 60))
+                ]
+                lines = [line.replace("\r", "") if i % 3 else line for i, line in enumerate(lines)]
+                (folder / f"f{f}.txt").write_bytes(("\n".join(lines) + "\n").encode("utf-8"))
+                expected += [(f"f{f}.txt", i + 1, line) for i, line in enumerate(lines)]
+            spark.conf.set("spark.sql.files.maxPartitionBytes", str(rng.choice([64, 100, 333, 4096])))
+            got = [(Path(r.file_name).name, r.line_no, r.line) for r in read_text_lines(spark, str(folder)).collect()]
+            assert sorted(got) == sorted(expected), case
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
