@@ -163,3 +163,38 @@ def test_general_delimited_scan(spark):
     assert [tuple(r) for r in everything.collect()] == [("n", 4, 0.5)]
     with pytest.raises(PySparkException, match="malformed"):
         scan_delimited(lines, types, field_separator=";").collect()
+
+
+def test_data_lines_match_python_for_random_files(spark):
+    import datetime as dt
+    import random
+
+    from tapline.schema import LINES_SCHEMA
+
+    rng = random.Random(5)
+    when = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up files: numbering starts anywhere, lines may be empty or repeated.
+    rows = []
+    for f in range(12):
+        start = rng.choice([1, 1, 1, 0, 3, 100])
+        count = rng.randint(1, 8)
+        for n in range(start, start + count):
+            text = rng.choice(["", "x", "y|z", "\r"])
+            rows.append((f"f{f}", n, text, when))
+            if rng.random() < 0.15:
+                rows.append((f"f{f}", n, text, when))
+    lines = spark.createDataFrame(rows, LINES_SCHEMA)
+    first = {}
+    for name, n, _, _ in rows:
+        first[name] = min(first.get(name, n), n)
+    expected = sorted((name, n, text) for name, n, text, _ in rows if n != first[name] and text != "")
+    for bound in (10**6, 0):
+        got = sorted((r.file_name, r.line_no, r.line) for r in data_lines(lines, broadcast_max_files=bound).collect())
+        assert got == expected, bound
+    stripped = sorted(
+        (name, n, text[:-1] if text.endswith("\r") else text)
+        for name, n, text, _ in rows
+        if n != first[name] and (text[:-1] if text.endswith("\r") else text) != ""
+    )
+    got = sorted((r.file_name, r.line_no, r.line) for r in data_lines(lines, strip_cr=True).collect())
+    assert got == stripped
