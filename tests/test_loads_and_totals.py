@@ -186,3 +186,37 @@ def test_stream_crash_between_publish_and_commit_counts_once(spark, workdir, mon
     start_running_totals(spark, landing, totals, ckpt).awaitTermination()
     means = {r.name: (r.avg_overall, r.review_count) for r in current_means(spark, totals).collect()}
     assert means == {"A": (4.5, 2), "B": (2.0, 1)}
+
+
+def test_totals_do_not_depend_on_batching(spark, workdir):
+    import random
+
+    rng = random.Random(3)
+    names = ["A", "B", "Kölsch", " pad ", ""]
+    # Made-up export files with random names and half-point scores.
+    files = {
+        f"e{f}": with_header(
+            *[
+                f"{rng.choice(names)}|1|2|5.0|IPA|1|2|3|4|{rng.randint(2, 10) / 2}|{f}"
+                for _ in range(rng.randint(1, 6))
+            ]
+        )
+        for f in range(15)
+    }
+    lines = line_table(spark, files)
+    expected = {
+        r.name: (r.avg_overall, r.review_count)
+        for r in average_with_count(parse_strict(data_lines(lines))).collect()
+    }
+    names_by_batch = sorted(files)
+    rng.shuffle(names_by_batch)
+    root = f"{workdir}/totals"
+    cut = sorted(rng.sample(range(1, len(names_by_batch)), 3))
+    batches = [names_by_batch[a:b] for a, b in zip([0, *cut], [*cut, len(names_by_batch)])]
+    batches.append(names_by_batch[:5])  # a replay of files already merged
+    for batch in batches:
+        merge_new_files(spark, lines.where(F.col("file_name").isin(batch)), root)
+    got = {
+        r.name: (r.sum_overall / r.review_count, r.review_count) for r in latest_totals(spark, root).collect()
+    }
+    assert got == expected
