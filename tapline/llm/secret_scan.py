@@ -107,8 +107,9 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     """
     model = learn_strings(labelled_strings(docs))
     columns = docs.columns
+    docs = docs.withColumn("_suspicious", _suspicious(F.col("text")))
     for kind, (pattern, _, _) in KINDS.items():
-        docs = _with_matches(docs, F.coalesce(_suspicious(F.col("text")), F.lit("")), pattern, kind)
+        docs = _with_matches(docs, F.col("_suspicious"), pattern, kind)
         kept = F.zip_with(
             "_pieces",
             "_matches",
@@ -119,9 +120,10 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
                 .otherwise(match["whole"]),
             ),
         )
-        text = F.when(F.size("_matches") > 0, F.array_join(kept, "")).otherwise(F.col("text"))
-        docs = docs.withColumn("text", text).select(*columns)
-    return docs
+        text = F.when(F.size("_matches") > 0, F.array_join(kept, "")).otherwise(F.col("_suspicious"))
+        docs = docs.withColumn("_suspicious", text).select(*columns, "_suspicious")
+    text = F.when(F.col("_suspicious") != "", F.col("_suspicious")).otherwise(F.col("text"))
+    return docs.withColumn("text", text).select(*columns)
 
 
 def _before(match: Column) -> Column:
