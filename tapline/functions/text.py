@@ -9,18 +9,15 @@ digits are found here: the first precision (1 to 9 significant digits) whose
 rounding of the exact value (half to even, so a tie takes the even digit) reads
 back as the same float.
 
-``exact_float_text`` renders row by row in four projections (exact expansion;
-shortest precision; digits and exponent at that precision; the final layout),
-each piece computed once and referenced by name to keep the generated code
-small.  ``with_float_text`` renders each distinct value of the input once that
-way and looks the rest up in a broadcast dictionary, since float columns of
-review data hold few distinct values.
+``exact_float_text`` does this in four projections (exact expansion; shortest
+precision; digits and exponent at that precision; the final layout), each piece
+computed once and referenced by name to keep the generated code small.
+``with_float_text`` keeps Spark's cast where it is sure to be shortest and
+searches for the few other values only.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -146,7 +143,7 @@ def _layout(value: Column, sign: Column, digits: Column, exponent: Column) -> Co
 def exact_float_text(df: DataFrame, columns: list[str], suffix: str = "__text") -> DataFrame:
     """``df`` plus, for each float column ``c``, a string column ``c + suffix`` in Java's form.
 
-    Computed row by row; ``with_float_text`` renders each distinct value once instead.
+    ``with_float_text`` gives the same texts and searches only where it must.
     """
     parts = ("sign", "expansion", "expansion_exp", "precision", "digits", "exp")
     names = {c: {part: f"{c}{suffix}_{part}" for part in parts} for c in columns}
@@ -194,74 +191,31 @@ def exact_float_text(df: DataFrame, columns: list[str], suffix: str = "__text")
     )
 
 
-# Largest number of distinct float values rendered once and broadcast as a
-# dictionary (about 50 bytes each, so ~100 MB); beyond it rendering is per row.
-DICTIONARY_MAX_VALUES = 2_000_000
-_VALUE = "__float_value"
-_TEXT = "__float_text"
-
+# A text of so few significant digits is the only one of its length or less that reads back
+# as the same float, so it is already the shortest.
+ALWAYS_SHORTEST_DIGITS = 6
 
-def _is_plain(value: Column) -> Column:
-    """Finite and non-zero: the values a join key keeps apart (joins merge -0.0 with 0.0)."""
-    return ~(F.isnan(value) | value.isin(float("inf"), float("-inf")) | (value == 0))
 
+def with_float_text(df: DataFrame, columns: list[str], suffix: str = "__text") -> DataFrame:
+    """``df`` plus, for each float column ``c``, a string column ``c + suffix``.
 
-def _special_text(value: Column, otherwise: Column) -> Column:
-    """Text for null, NaN, the infinities and the zeros; ``otherwise`` for the rest."""
-    return (
-        F.when(value.isNull(), F.lit(None).cast(T.StringType()))
-        .when(F.isnan(value), F.lit("NaN"))
-        .when(value == F.lit(float("inf")), F.lit("Infinity"))
-        .when(value == F.lit(float("-inf")), F.lit("-Infinity"))
-        .when(
-            value == 0,
-            F.when(value.cast(T.StringType()).startswith("-"), F.lit("-0.0")).otherwise(F.lit("0.0")),
-        )
-        .otherwise(otherwise)
-    )
-
-
-def with_float_text(
-    df: DataFrame, columns: list[str], suffix: str = "__text", rows: DataFrame | None = None
-) -> DataFrame:
-    """``rows`` (default ``df``) plus, for each float column ``c``, a string column ``c + suffix``.
-
-    Finding the shortest digits costs far more than a lookup, and score and
-    strength columns hold few distinct values.  So the distinct finite non-zero
-    values of all the columns of ``df`` (a partial aggregate) are counted; up to
-    ``DICTIONARY_MAX_VALUES`` are rendered once and broadcast, and every column
-    is looked up in that one broadcast by a map-side join on the value.  NaN,
-    the infinities and the zeros are written directly.  More distinct values are
-    rendered row by row.  ``rows`` may be ``df`` repartitioned; the dictionary is
-    built from ``df`` itself.
+    The plain cast is kept where it has at most ``ALWAYS_SHORTEST_DIGITS`` digits, as nearly
+    all scores and strengths do; only for other values are the shortest digits searched.
     """
-    rows = df if rows is None else rows
-    if not columns:
-        return rows
-    # One single-column scan per column, each reduced to its distinct values
-    # before the union: the scans run as parallel tasks and read each column once.
-    per_column = [
-        df.select(F.col(c).alias(_VALUE)).where(_is_plain(F.col(_VALUE))).distinct() for c in columns
-    ]
-    values = reduce(DataFrame.unionByName, per_column).distinct()
-    if values.count() > DICTIONARY_MAX_VALUES:
-        return exact_float_text(rows, columns, suffix)
-    dictionary = F.broadcast(
-        exact_float_text(values, [_VALUE], "__text").select(_VALUE, F.col(_VALUE + "__text").alias(_TEXT))
+    cast = {c: F.col(c).cast(T.StringType()) for c in columns}
+    long = {
+        c: F.length(F.regexp_replace(F.substring_index(text, "E", 1), r"^-?0?\.?0*|\.0$|\.", ""))
+        > ALWAYS_SHORTEST_DIGITS
+        for c, text in cast.items()
+    }
+    rare = [f"{c}__long" for c in columns]
+    searched = exact_float_text(
+        df.select("*", *(F.when(long[c], F.col(c)).alias(name) for c, name in zip(columns, rare))), rare, suffix
+    )
+    return searched.select(
+        *df.columns,
+        *(F.coalesce(F.col(name + suffix), cast[c]).alias(c + suffix) for c, name in zip(columns, rare)),
     )
-    out = rows.alias("rows")
-    for i, c in enumerate(columns):
-        d = dictionary.alias(f"d{i}")
-        out = out.join(d, _is_plain(F.col(c)) & (F.col(c) == F.col(f"d{i}.{_VALUE}")), "left").select(
-            *[F.col(n) for n in out.columns],
-            _special_text(F.col(c), F.col(f"d{i}.{_TEXT}")).alias(c + suffix),
-        )
-    return out
-
-
-def float_text(df: DataFrame, column: str, out: str) -> DataFrame:
-    """``df`` plus column ``out``: float column ``column`` as Java prints it."""
-    return with_float_text(df, [column], "__text").withColumnRenamed(column + "__text", out)
 
 
 def record_text(prefix: str, texts: list[Column], null_text: str = "null") -> Column:

@@ -191,9 +191,11 @@ def top_rated(
 
     Ranking happens after aggregating per (group, key), so each window partition
     holds one row per key of a group however many reviews the group has.  Ties
-    are broken by more reviews, then by key, so the ranking is deterministic.
+    are broken by more reviews, then by key, so the ranking is deterministic.  NaN
+    scores are left out: they say nothing, and one would rank its key first.
     """
-    means = average_by(reviews, [group, key]).where(F.col("review_count") >= min_reviews)
+    scored = reviews.where(~F.isnan("overall"))
+    means = average_by(scored, [group, key]).where(F.col("review_count") >= min_reviews)
     order = Window.partitionBy(group).orderBy(
         F.col("avg_overall").desc(), F.col("review_count").desc(), F.col(key).asc()
     )

@@ -96,7 +96,7 @@ FROM copies GROUP BY name
 TOP_RATED_BY_STYLE_SQL = """
 WITH means AS (
   SELECT style, name, AVG(CAST(overall AS DOUBLE)) AS avg_overall, COUNT(overall) AS review_count
-  FROM beer_reviews GROUP BY style, name
+  FROM beer_reviews WHERE NOT isnan(overall) GROUP BY style, name
   HAVING COUNT(overall) >= 10
 ),
 ranked AS (

@@ -19,6 +19,7 @@ from tapline.operators.validation import with_fault
 from tapline.schema import REVIEW_COLUMNS, REVIEW_FIELDS
 from tapline.sources.batches import (
     committed_files,
+    file_ranges,
     new_batch_id,
     read_batches,
     unloaded_files,
@@ -48,7 +49,7 @@ def load_upload_files(
     new, new_files = unloaded_files(lines, committed_files(spark, root))
     if new_files == 0:
         return None
-    files = new.select("file_name").distinct()
+    files = file_ranges(new)
     checked = with_fault(data_lines(new, strip_cr=strip_cr))
     bad = F.col("_fault").isNotNull()
     rows = checked.select(
@@ -59,7 +60,7 @@ def load_upload_files(
         F.col("_fault").alias("reason"),
         F.when(bad, F.lit("quarantine")).otherwise(F.lit("valid")).alias("kind"),
     )
-    batch_id = new_batch_id()
+    batch_id = new_batch_id(spark, root)
     write_batch(spark, root, batch_id, rows, files, partition_by=["kind"], file_count=new_files)
     return batch_id
 

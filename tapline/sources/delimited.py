@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tapline.functions.fields import split_fields
 from tapline.sources.publish import publish
+from tapline.sources.text_files import read_text_lines
 
 
 def _text_columns(df: DataFrame) -> list[str]:
@@ -23,7 +24,10 @@ def _text_columns(df: DataFrame) -> list[str]:
 
 
 def guard_text(df: DataFrame, separator: str) -> DataFrame:
-    """``df``; the job fails on a text value holding ``separator``, ``\\r`` or ``\\n``."""
+    """``df``; the job fails on values that delimited text cannot hold.
+
+    These are texts with the separator or a line break, and an empty value in the only column.
+    """
     checks = []
     for name in _text_columns(df):
         col = F.col(name)
@@ -39,6 +43,10 @@ def guard_text(df: DataFrame, separator: str) -> DataFrame:
                 ),
             )
         )
+    if len(df.columns) == 1:
+        # Spark's writer leaves out a line without any character.
+        empty = F.coalesce(F.col(df.columns[0]).cast(T.StringType()), F.lit("")) == ""
+        checks.append(F.when(empty, F.raise_error(F.lit("a single column cannot hold empty values: no line would show them"))))
     if not checks:
         return df
     return df.where(F.coalesce(*checks, F.lit(True)))
@@ -60,7 +68,9 @@ def write_delimited(
         (
             as_text.write.option("sep", separator)
             .option("header", True)
-            .option("quote", "")
+            # Text never holds a carriage return, so no value is quoted or taken for a comment.
+            .option("quote", "\r")
+            .option("comment", "\r")
             .option("escapeQuotes", False)
             .option("quoteAll", False)
             .option("emptyValue", "")
@@ -80,13 +90,11 @@ def read_delimited(
 ) -> DataFrame:
     """Read files written by ``write_delimited`` back into typed columns.
 
-    Each file's first line is its header; a data line never equals the header
-    because its numeric fields hold numbers, so header lines are dropped by
-    value.  Empty numeric fields read as null; text fields keep the empty string.
+    Each file's first line is its header and is skipped.  Empty numeric fields
+    read as null; text fields keep the empty string.
     """
-    header = separator.join(schema.fieldNames())
-    lines = spark.read.option("lineSep", "\n").text(location)
-    fields = split_fields(F.col("value"), separator)
+    lines = read_text_lines(spark, location).where(F.col("line_no") > 1)
+    fields = split_fields(F.col("line"), separator)
     typed = []
     for i, f in enumerate(schema.fields):
         text = F.get(fields, i)
@@ -94,4 +102,4 @@ def read_delimited(
             typed.append(text.alias(f.name))
         else:
             typed.append(F.when(text != "", text.try_cast(f.dataType)).alias(f.name))
-    return lines.where(F.col("value") != header).select(*typed)
+    return lines.select(*typed)

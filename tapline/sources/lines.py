@@ -4,18 +4,14 @@ A file is the rows of one ``file_name`` in ``line_no`` order.  Readers of review
 files skip each file's first line (the header, whatever it holds) and empty lines;
 every other line is a data line.
 
-The first line of a file is the row with its smallest ``line_no``.  Finding it is
-an aggregate per file (combined map-side, so one huge file costs no more than a
-small one) followed by an anti-join on ``(file_name, line_no)``:
-
-* With at most ``BROADCAST_MAX_FILES`` files (counted first), the per-file table
-  is broadcast and the anti-join runs map-side with no shuffle.
-* Beyond that, only lines whose ``line_no`` is at most the largest first
-  ``line_no`` of any file can be a first line.  Only those go through a shuffled
-  anti-join; all later lines pass straight through.  Files normally number their
-  lines from 1, so the shuffle carries about one row per file, not the data.
-  The join key is unique per line, so one file holding a third of all lines still
-  spreads evenly over the shuffle.
+The first line of a file is the row with its smallest ``line_no``, found by one
+aggregate per file (combined map-side, so one huge file costs no more than a
+small one).  Files normally all number their lines from the same number n; the
+rest is then a plain filter ``line_no > n`` that reaches the Parquet scan.  If
+they do not, only lines up to the largest first ``line_no`` of any file can be
+first lines, and only those go through an anti-join on ``(file_name, line_no)``.
+That key is unique per line, so one file holding a third of all lines still
+spreads evenly over the shuffle.
 """
 
 from __future__ import annotations
@@ -23,12 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapline.operators.partitioning import scan_partitions, spread
-
-# Largest number of files whose first-line keys are broadcast to every task
-# (about 100 bytes each, so ~20 MB); more files use a shuffled join.
-BROADCAST_MAX_FILES = 200_000
-
 
 def strip_carriage_return(line: Column) -> Column:
     """``line`` without one trailing carriage return (CRLF files)."""
@@ -40,17 +30,17 @@ def first_line_keys(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
 
 
-def drop_first_lines(lines: DataFrame, broadcast_max_files: int = BROADCAST_MAX_FILES) -> DataFrame:
+def drop_first_lines(lines: DataFrame) -> DataFrame:
     """All rows of ``lines`` except each file's first line."""
-    keys = ["file_name", "line_no"]
     firsts = first_line_keys(lines)
-    stats = firsts.agg(F.count(F.lit(1)).alias("files"), F.max("line_no").alias("last_first")).first()
-    if stats["files"] <= broadcast_max_files:
-        return lines.join(F.broadcast(firsts), keys, "left_anti")
-    bound = stats["last_first"]
-    later = lines.where(F.col("line_no") > F.lit(bound))
-    early = lines.where(F.col("line_no") <= F.lit(bound)).join(firsts, keys, "left_anti")
-    return later.unionByName(early)
+    lowest, highest = firsts.agg(F.min("line_no"), F.max("line_no")).first()
+    if lowest is None:
+        return lines
+    later = lines.where(F.col("line_no") > F.lit(highest))
+    if lowest == highest:
+        return later
+    early = lines.where(F.col("line_no") <= F.lit(highest))
+    return later.unionByName(early.join(firsts, ["file_name", "line_no"], "left_anti"))
 
 
 def data_lines(
@@ -58,21 +48,20 @@ def data_lines(
     *,
     skip_first_line: bool = True,
     strip_cr: bool = False,
-    broadcast_max_files: int = BROADCAST_MAX_FILES,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The data lines of a line table: (file_name, line_no, line, arrived_at, stored_line).
 
     ``strip_cr`` first removes one trailing carriage return from every line, so
     files with ``\\r\\n`` line endings read like ``\\n`` files; ``stored_line``
-    keeps the line exactly as stored.  Then each file's
-    first line (if ``skip_first_line``) and all empty lines are dropped.  The
-    data lines are spread over the cores when the input has few splits, since
-    everything after this step parses them.
+    keeps the line exactly as stored.  Then each file's first line (if
+    ``skip_first_line``) and all empty lines are dropped.  ``partitions`` deals the
+    lines over so many tasks, which pays only for input that Spark cannot split.
     """
     rows = lines.select("file_name", "line_no", "line", "arrived_at", F.col("line").alias("stored_line"))
-    input_partitions = scan_partitions(rows)
+    if skip_first_line:
+        rows = drop_first_lines(rows)
     if strip_cr:
         rows = rows.withColumn("line", strip_carriage_return(F.col("line")))
-    if skip_first_line:
-        rows = drop_first_lines(rows, broadcast_max_files)
-    return spread(rows.where(F.col("line") != ""), input_partitions)
+    rows = rows.where(F.col("line") != "")
+    return rows.repartition(partitions) if partitions else rows

@@ -26,6 +26,7 @@ from tapline.session import fresh_dir
 from tapline.sources.batches import (
     committed_files,
     committed_ids,
+    file_ranges,
     new_batch_id,
     read_batches,
     unloaded_files,
@@ -93,7 +94,7 @@ def merge_new_files(
     new, new_files = unloaded_files(lines, committed_files(spark, root))
     if new_files == 0:
         return None
-    files = new.select("file_name").distinct()
+    files = file_ranges(new)
     partial = partial_totals(data_lines(new, strip_cr=strip_cr), valid_only=valid_only)
     merged = (
         latest_totals(spark, root)
@@ -104,7 +105,7 @@ def merge_new_files(
             F.sum("review_count").cast(T.LongType()).alias("review_count"),
         )
     )
-    batch_id = new_batch_id()
+    batch_id = new_batch_id(spark, root)
     write_batch(spark, root, batch_id, merged, files, file_count=new_files)
     return batch_id
 

@@ -78,15 +78,12 @@ def test_first_line_is_smallest_line_no_whatever_it_holds(spark):
     assert kept == [("a", 7), ("b", 6)]
 
 
-def test_shuffled_first_line_path_equals_broadcast_path(spark):
+def test_files_that_start_at_different_line_numbers(spark):
     files = {f"f{i}": with_header(VALID, "", VALID) for i in range(5)}
     files["late"] = [VALID, VALID]
     lines = line_table(spark, files)
     lines = lines.union(line_table(spark, {"shifted": with_header(VALID)}, first_line_no=3))
-    broadcast = sorted(map(tuple, data_lines(lines).collect()))
-    shuffled = sorted(map(tuple, data_lines(lines, broadcast_max_files=0).collect()))
-    assert broadcast == shuffled
-    assert len(broadcast) == 5 * 2 + 1 + 1
+    assert data_lines(lines).count() == 5 * 2 + 1 + 1
 
 
 def test_strict_check_covers_columns_no_one_reads(spark):
@@ -188,9 +185,8 @@ def test_data_lines_match_python_for_random_files(spark):
     for name, n, _, _ in rows:
         first[name] = min(first.get(name, n), n)
     expected = sorted((name, n, text) for name, n, text, _ in rows if n != first[name] and text != "")
-    for bound in (10**6, 0):
-        got = sorted((r.file_name, r.line_no, r.line) for r in data_lines(lines, broadcast_max_files=bound).collect())
-        assert got == expected, bound
+    got = sorted((r.file_name, r.line_no, r.line) for r in data_lines(lines).collect())
+    assert got == expected
     stripped = sorted(
         (name, n, text[:-1] if text.endswith("\r") else text)
         for name, n, text, _ in rows

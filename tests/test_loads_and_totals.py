@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +13,7 @@ from tapline.operators.aggregates import average_with_count
 from tapline.operators.validation import parse_strict
 from tapline.plans.jobs import ingest_export, review_average
 from tapline.plans.uploads import load_upload_files, loaded_reviews, quarantined_lines
-from tapline.sources.batches import data_root, write_batch
+from tapline.sources.batches import FILE_RANGE, data_root, write_batch
 from tapline.sources.lines import data_lines
 from tapline.streaming.average import current_means, start_running_totals
 from tapline.streaming.ingest import start_upload_ingest
@@ -131,7 +132,7 @@ def test_positional_job_equals_named_job(spark, workdir):
 
 
 def test_write_batch_refuses_existing_batch(spark, workdir):
-    df = spark.createDataFrame([("f",)], "file_name string")
+    df = spark.createDataFrame([("f", 1, 2)], FILE_RANGE)
     write_batch(spark, f"{workdir}/t", "1", df, df)
     with pytest.raises(FileExistsError):
         write_batch(spark, f"{workdir}/t", "1", df, df)
@@ -151,13 +152,13 @@ def test_large_batch_path_of_the_loaded_check(spark, monkeypatch):
     # Force the path for batches above the name-filter bound.
     monkeypatch.setattr(batches, "FILTER_MAX_FILES", 1)
     lines = line_table(spark, {"a": with_header(GOOD), "b": with_header(OTHER), "c": with_header(GOOD)})
-    loaded = spark.createDataFrame([("a",), ("zz",)], "file_name string")
+    loaded = spark.createDataFrame([("a", 1, 2), ("zz", 1, 9)], FILE_RANGE)
     rest, new = batches.unloaded_files(lines, loaded)
     assert new == 2 and sorted({r.file_name for r in rest.collect()}) == ["b", "c"]
     monkeypatch.setattr(batches, "BROADCAST_MAX_KEYS", 0)
     rest, new = batches.unloaded_files(lines, loaded)
     assert new == 2 and sorted({r.file_name for r in rest.collect()}) == ["b", "c"]
-    rest, new = batches.unloaded_files(lines, spark.createDataFrame([("q",)], "file_name string"))
+    rest, new = batches.unloaded_files(lines, spark.createDataFrame([("q", 1, 2)], FILE_RANGE))
     assert new == 3 and rest.count() == lines.count()
 
 
@@ -220,3 +221,34 @@ def test_totals_do_not_depend_on_batching(spark, workdir):
         r.name: (r.sum_overall / r.review_count, r.review_count) for r in latest_totals(spark, root).collect()
     }
     assert got == expected
+
+
+def test_a_merge_counts_although_the_clock_steps_back(spark, workdir, monkeypatch):
+    import time
+
+    root = f"{workdir}/clock"
+    merge_new_files(spark, line_table(spark, {"a": with_header(GOOD)}), root)
+    monkeypatch.setattr(time, "time_ns", lambda: 1)
+    merge_new_files(spark, line_table(spark, {"b": with_header(GOOD, GOOD)}), root)
+    assert latest_totals(spark, root).first().review_count == 3
+
+
+def test_a_committed_batch_without_its_data_is_an_error(spark, workdir):
+    root = f"{workdir}/lost"
+    merge_new_files(spark, line_table(spark, {"a": with_header(GOOD)}), root)
+    Path(data_root(root)).rename(f"{workdir}/elsewhere")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        latest_totals(spark, root).count()
+
+
+@pytest.mark.parametrize("few", [True, False])
+def test_a_further_part_of_a_merged_file_stops_the_run_with_its_name(spark, workdir, monkeypatch, few):
+    import tapline.sources.batches as batches
+
+    if not few:
+        monkeypatch.setattr(batches, "FILTER_MAX_FILES", 0)
+    lines = line_table(spark, {"whole": with_header(GOOD), "split": with_header(GOOD, OTHER, GOOD)})
+    merge_new_files(spark, lines.where("line_no <= 2"), workdir)
+    assert merge_new_files(spark, lines.where("line_no <= 2"), workdir) is None
+    with pytest.raises(ValueError, match="split"):
+        merge_new_files(spark, lines, workdir)

@@ -4,6 +4,7 @@ from lines_util import line_table, with_header
 from tapline.plans import reports
 from tapline.plans.jobs import scan_reviews
 from tapline.sources.lines import data_lines
+from tapline.sources.tables import read_review_lines
 
 
 def plan_text(df) -> str:
@@ -29,10 +30,9 @@ def test_collisions_plan_pre_aggregates_pairs(spark, sf001):
     assert no_python(plan)
 
 
-def test_line_scan_plan_has_map_side_first_line_removal(spark, sf001):
+def test_line_scan_plan_has_no_join_and_no_shuffle(spark, sf001):
     plan = plan_text(scan_reviews(spark, sf001))
-    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
-    assert "SortMergeJoin" not in plan
+    assert "Join" not in plan and "Exchange" not in plan
     assert no_python(plan)
 
 
@@ -40,14 +40,18 @@ def test_text_rendering_stays_in_the_jvm(spark, sf001):
     assert no_python(plan_text(reports.format_reviews(spark, sf001)))
 
 
-def test_shuffled_first_line_removal_is_keyed_per_line(spark):
+def test_first_lines_are_skipped_by_a_filter_without_moving_lines(spark, sf001):
+    plan = plan_text(data_lines(read_review_lines(spark, sf001)))
+    assert "Exchange" not in plan and "Join" not in plan and "GreaterThan(line_no" in plan
+
+
+def test_uneven_first_lines_are_removed_by_a_join_keyed_per_line(spark):
     # Made-up files: one holds a third of all lines.
     files = {"hot": with_header(*["A|1|2|5.0|IPA|1|2|3|4|4.5|100"] * 60)}
     files.update({f"f{i}": with_header("B|1|2|5.0|IPA|1|2|3|4|4.5|100") for i in range(60)})
-    df = data_lines(line_table(spark, files), broadcast_max_files=0)
-    plan = plan_text(df)
-    assert "hashpartitioning(file_name" in plan and "line_no" in plan.split("hashpartitioning(file_name", 1)[1][:60]
-    assert "Union" in plan
+    lines = line_table(spark, files).union(line_table(spark, {"late": with_header("")}, first_line_no=4))
+    df = data_lines(lines)
+    assert "Union" in plan_text(df)
     assert df.count() == 60 + 60
 
 

@@ -124,3 +124,12 @@ def test_time_reports_survive_absurd_times(spark):
     assert months == {("2020-09-01", 2, 3.0), (None, 1, 3.0)}
     ms = {(r.review_seconds, r.review_date and r.review_date.isoformat()) for r in millisecond_times(df).collect()}
     assert ms == {(1_600_000_000, "2020-09-13"), (9_000_000_000_000_000, None)}
+
+
+def test_a_nan_score_does_not_rank_a_name_first(spark):
+    from tapline.plans.insights import top_rated
+
+    # Made-up reviews: one NaN among ten good scores, and a better name without any.
+    rows = [("IPA", "Odd", 3.0)] * 10 + [("IPA", "Odd", float("nan"))] + [("IPA", "Best", 4.0)] * 10 + [("IPA", "New", float("nan"))] * 12
+    ranked = top_rated(spark.createDataFrame(rows, "style string, name string, overall float")).collect()
+    assert [(r.rank, r.name, r.avg_overall, r.review_count) for r in ranked] == [(1, "Best", 4.0, 10), (2, "Odd", 3.0, 10)]

@@ -164,3 +164,17 @@ def test_write_result_formats(spark, workdir, fmt):
     assert _same(back.collect(), result.collect())
     with pytest.raises(ValueError):
         write_result(spark, result, f"{workdir}/other", "json")
+
+
+def test_names_that_look_like_comments_or_headers_read_back_unchanged(spark, workdir):
+    names = ["#1 Stout", "\x00odd", '"quoted', " padded ", "", "name", "plain"]
+    df = spark.createDataFrame([(n, n) for n in names], "name string, other string")
+    write_delimited(spark, df, f"{workdir}/marks")
+    back = read_delimited(spark, f"{workdir}/marks", df.schema)
+    assert sorted(map(tuple, back.collect())) == sorted((n, n) for n in names)
+    single = df.select("name")
+    with pytest.raises(PySparkException, match="single column"):
+        write_delimited(spark, single, f"{workdir}/empty")
+    single, names = single.where("name != ''"), [n for n in names if n]
+    write_delimited(spark, single, f"{workdir}/single")
+    assert sorted(r.name for r in read_delimited(spark, f"{workdir}/single", single.schema).collect()) == sorted(names)
