@@ -12,10 +12,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tapline.plans import insights, jobs, reports
+from tapline.plans import beers, insights, jobs, partners, reports
 from tapline.plans.uploads import load_upload_files
 from tapline.streaming.average import start_running_totals
 from tapline.streaming.ingest import start_upload_ingest
+from tapline.streaming.text_landing import start_text_landing
 from tapline.streaming.totals import merge_new_files
 
 REPORTS = {
@@ -54,6 +55,8 @@ REPORTS = {
                 "reuploaded_files",
             ],
         ),
+        (beers, ["beer_catalog", "aspect_weights_by_style"]),
+        (partners, ["partner_name_mapping", "partner_score_level"]),
     ]
     for name in names
 }
@@ -75,18 +78,20 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--source-format", choices=["lines", "text"], default="lines")
 
     uploads = sub.add_parser("load-uploads", help="load new upload files into a table with a quarantine")
-    uploads.add_argument("--input", required=True, help="line table (Parquet) of upload files")
+    uploads.add_argument("--input", required=True, help="line table (Parquet) or folder of raw text files")
+    uploads.add_argument("--source-format", choices=["lines", "text"], default="lines")
     uploads.add_argument("--table", required=True, help="table root folder")
     uploads.add_argument("--crlf", action="store_true", help="accept \\r\\n line endings")
 
     merge = sub.add_parser("merge-totals", help="merge new export files into per-name running totals")
-    merge.add_argument("--input", required=True, help="line table (Parquet) of export files")
+    merge.add_argument("--input", required=True, help="line table (Parquet) or folder of raw text files")
+    merge.add_argument("--source-format", choices=["lines", "text"], default="lines")
     merge.add_argument("--table", required=True, help="totals root folder")
     merge.add_argument("--skip-malformed", action="store_true", help="leave malformed lines out")
 
     stream = sub.add_parser("stream", help="merge or load files as they land in a folder")
-    stream.add_argument("job", choices=["totals", "uploads"])
-    stream.add_argument("--source", required=True, help="landing folder of line-table Parquet files")
+    stream.add_argument("job", choices=["totals", "uploads", "text-files"])
+    stream.add_argument("--source", required=True, help="landing folder of line-table Parquet files, or of text files for text-files")
     stream.add_argument("--table", required=True)
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--skip-malformed", action="store_true")
@@ -109,15 +114,19 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     elif args.command == "ingest-export":
         jobs.ingest_export(spark, args.input, args.output, source_format=args.source_format)
     elif args.command == "load-uploads":
-        load_upload_files(spark, spark.read.parquet(args.input), args.table, strip_cr=args.crlf)
+        lines = jobs.read_line_source(spark, args.input, args.source_format)
+        load_upload_files(spark, lines, args.table, strip_cr=args.crlf)
     elif args.command == "merge-totals":
-        merge_new_files(spark, spark.read.parquet(args.input), args.table, valid_only=args.skip_malformed)
+        lines = jobs.read_line_source(spark, args.input, args.source_format)
+        merge_new_files(spark, lines, args.table, valid_only=args.skip_malformed)
     elif args.command == "stream":
         if args.job == "totals":
             query = start_running_totals(
                 spark, args.source, args.table, args.checkpoint,
                 valid_only=args.skip_malformed, available_now=args.once,
             )
+        elif args.job == "text-files":
+            query = start_text_landing(spark, args.source, args.table, args.checkpoint, available_now=args.once)
         else:
             query = start_upload_ingest(spark, args.source, args.table, args.checkpoint, available_now=args.once)
         query.awaitTermination()

@@ -25,12 +25,12 @@ BROADCAST_MAX_BLOCKS = 1_000_000
 
 def read_text_lines(
     spark: SparkSession,
-    location: str,
+    location: str | list[str],
     *,
     line_separator: str = "\n",
     broadcast_max_blocks: int = BROADCAST_MAX_BLOCKS,
 ) -> DataFrame:
-    """The UTF-8 text files under ``location`` as a line table, one row per physical line.
+    """The UTF-8 text files under ``location`` (one or several) as a line table, one row per physical line.
 
     Lines end at ``line_separator`` only (so a carriage return before ``\\n``
     stays in the line, as a CRLF-aware reader expects); empty lines are kept.
