@@ -1,18 +1,20 @@
 """Secrets in texts: known forms by pattern, and unknown random strings by Markov models.
 
-Two first-order character models are trained on labelled strings: one on random strings, one on
-ordinary identifiers.  A long run of token characters is taken for a secret if it is likelier under
-the first, by its log-likelihood ratio per character.  Everything runs as Spark expressions.
+Two first-order character models are trained: one on random strings, one on ordinary words.  A long
+run of token characters is taken for a secret if it is likelier under the first, by its log-likelihood
+ratio per character.  Everything runs as Spark expressions.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapline.llm.license_texts import TEXTS
 from tapline.sources.tables import read_table
 
 _TOKEN = "[A-Za-z0-9+/_.=-]"
@@ -33,7 +35,9 @@ BASE_KINDS = ("assign", "access", "hex")
 _KEY_WORD = r"[PpSsTtAa](?i:assword|asswd|ecret|oken|pi_?key)"
 _LONG_RUN = rf"(?<!{_TOKEN}){_TOKEN}{{20}}"
 _KNOWN = r"AKIA[A-Z0-9]{16}|[0-9a-f]{24}|" + _ASSIGN
-_IDENTIFIER = r"[A-Za-z_][A-Za-z0-9_.-]{11,}"
+#: What may be a secret, from which no ordinary words are learned.
+_CANDIDATE = rf"{_ASSIGN}|{_TOKEN}{{20,}}"
+_WORD = r"(?<![a-z0-9])[a-z]{4,19}(?![a-z0-9])"
 
 #: Characters of token runs; position 0 stands for any other.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_.=-"
@@ -41,6 +45,8 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_.=-
 MIN_RATIO = 0.3
 #: Digests among the random strings that the model learns from.
 RANDOM_STRINGS = 5_000
+#: Part of each probability that is spread evenly over all characters, whatever was learned.
+EVEN_SHARE = 0.1
 REPLACEMENT = "[secret]"
 
 #: Running totals are built in chunks of so many, so that their cost stays linear.
@@ -82,10 +88,9 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     ``kind:start:end``, comma-joined, by start and then by kind as in ``KINDS``; positions are code
     points and the end is exclusive.  ``base_sha256`` is the digest of that list without ``random``.
     Spans of different kinds may overlap.  Null and empty texts have no spans; repeated rows and rows
-    with a null ``doc_id`` each get a row.  Where the texts hold no identifier to learn from, none of
-    kind ``random`` are found.
+    with a null ``doc_id`` each get a row.
     """
-    model = learn_strings(labelled_strings(docs))
+    model = learn_strings(ordinary_words(docs))
     found = docs.select("doc_id", _suspicious(F.col("text")).alias("text"))
     for kind in KINDS:
         found = _with_spans(found, kind, model)
@@ -105,7 +110,7 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
 
     All rows stay.  Of an assignment only the value is replaced.
     """
-    model = learn_strings(labelled_strings(docs))
+    model = learn_strings(ordinary_words(docs))
     columns = docs.columns
     docs = docs.withColumn("_suspicious", _suspicious(F.col("text")))
     for kind, (pattern, _, _) in KINDS.items():
@@ -133,7 +138,11 @@ def _before(match: Column) -> Column:
 
 def _suspicious(text: Column) -> Column:
     """``text`` if it may hold a secret, else an empty text, which later steps pass over quickly."""
-    return F.when(text.rlike(_KEY_WORD) | text.rlike(_LONG_RUN), text).otherwise(F.lit(""))
+    return F.when(_may_hold_secret(text), text).otherwise(F.lit(""))
+
+
+def _may_hold_secret(text: Column) -> Column:
+    return text.rlike(_KEY_WORD) | text.rlike(_LONG_RUN)
 
 
 def _with_matches(rows: DataFrame, text: Column, pattern: str, kind: str) -> DataFrame:
@@ -149,7 +158,7 @@ def _with_matches(rows: DataFrame, text: Column, pattern: str, kind: str) -> Dat
     )
 
 
-def _with_spans(rows: DataFrame, kind: str, model: StringModel | None) -> DataFrame:
+def _with_spans(rows: DataFrame, kind: str, model: StringModel) -> DataFrame:
     """``rows`` with a column named ``kind``: the (start, end) of its secrets in ``text``.
 
     Outer columns are used outside of lambda functions only: Catalyst may put a column's definition
@@ -186,12 +195,10 @@ def _sums(sizes: Column) -> Column:
     )
 
 
-def _is_secret(value: Column, kind: str, model: StringModel | None) -> Column:
+def _is_secret(value: Column, kind: str, model: StringModel) -> Column:
     long_enough = F.length(value) >= KINDS[kind][2]
     if kind != "random":
         return long_enough
-    if model is None:
-        return F.lit(False)
     return F.when(long_enough & value.rlike("[0-9]") & ~value.rlike(_KNOWN), model.ratio(value) >= MIN_RATIO).otherwise(False)
 
 
@@ -207,47 +214,45 @@ def _ranked(kind: str, rank: int) -> Column:
     return F.transform(kind, lambda span: F.struct(span["start"], F.lit(rank).alias("rank"), span["end"]))
 
 
-def labelled_strings(docs: DataFrame) -> DataFrame:
-    """``value`` and ``is_random`` of strings to learn from.
+def ordinary_words(docs: DataFrame) -> DataFrame:
+    """``word``: the different words of all texts, and those of licences, in lower case.
 
-    Ordinary ones are all identifiers of twelve or more characters in the texts that may hold a
-    secret.  Random ones are the secrets of known forms there, and ``RANDOM_STRINGS`` digests in
-    Base64, so that forms the texts do not hold are known too.
+    Each counts once, however many copies a text has.  Assigned values and runs that are long enough for a
+    random string are left out, so that no secret is learned as ordinary.  The words of licences make sure
+    that there is enough to learn from.
     """
-    text = docs.select(_suspicious(F.col("text")).alias("text"))
-    known = [F.regexp_extract_all("text", F.lit(KINDS[kind][0]), F.lit(KINDS[kind][1])) for kind in BASE_KINDS]
-    identifiers = F.regexp_extract_all("text", F.lit(_IDENTIFIER), F.lit(0))
-    found = text.select(
-        F.explode_outer(F.create_map(F.lit(True), F.concat(*known), F.lit(False), identifiers)).alias("is_random", "values")
-    )
-    found = found.select("is_random", F.explode_outer("values").alias("value"))
-    found = found.where(F.when(F.col("is_random"), F.length("value") >= 6).otherwise(~F.col("value").rlike(_KNOWN)))
-    digests = docs.sparkSession.range(RANDOM_STRINGS).select(
-        F.lit(True).alias("is_random"), F.base64(F.unhex(F.sha2(F.col("id").cast("string").cast("binary"), 256))).alias("value")
-    )
-    return found.unionByName(digests)
+    text = F.col("text")
+    plain = F.lower(F.when(_may_hold_secret(text), F.regexp_replace(text, _CANDIDATE, " ")).otherwise(text))
+    words = docs.select(F.explode_outer(F.regexp_extract_all(plain, F.lit(_WORD), F.lit(0))).alias("word"))
+    known = sorted({word for _, licence in TEXTS for word in re.findall(_WORD, licence.lower())})
+    return words.unionByName(docs.sparkSession.createDataFrame([(word,) for word in known], "word string")).distinct()
 
 
-def learn_strings(strings: DataFrame) -> StringModel | None:
-    """Train both models on ``value`` and ``is_random``; None if a label has no strings.
+def learn_strings(words: DataFrame) -> StringModel:
+    """Train one model on ``word`` and one on ``RANDOM_STRINGS`` digests in Base64.
 
-    Only the counts of character pairs reach the driver, at most one for each pair and label.
+    Words count in lower case, in capitals and capitalised.  Only the counts of character pairs reach the
+    driver, at most one for each pair and model.
     """
+    digest = F.base64(F.unhex(F.sha2(F.col("id").cast("string").cast("binary"), 256)))
+    digests = words.sparkSession.range(RANDOM_STRINGS).select(F.lit(True).alias("is_random"), digest.alias("value"))
+    strings = words.select(F.lit(False).alias("is_random"), F.col("word").alias("value")).unionByName(digests)
     pairs = F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substring(F.col("value"), i, F.lit(2)))
-    counts = {False: [1.0] * _WIDTH**2, True: [1.0] * _WIDTH**2}
-    seen = set()
     pairs = strings.where("length(value) > 1").select("is_random", F.explode_outer(pairs).alias("pair"))
-    pairs = pairs.groupBy("is_random", "pair").count().groupBy(
-        "is_random",
-        (_code(F.substring("pair", 1, 1)) * _WIDTH + _code(F.substring("pair", 2, 1))).alias("code"),
-    )
-    for row in pairs.agg(F.sum("count").alias("n")).collect():
-        counts[row.is_random][row.code] += row.n
-        seen.add(row.is_random)
-    if len(seen) < 2:
-        return None
-    logs = {}
-    for label, table in counts.items():
-        after = [sum(table[i : i + _WIDTH]) for i in range(0, len(table), _WIDTH)]
-        logs[label] = [math.log(n / after[i // _WIDTH]) for i, n in enumerate(table)]
-    return StringModel(tuple(r - o for r, o in zip(logs[True], logs[False])))
+    counts = {False: [0] * _WIDTH**2, True: [0] * _WIDTH**2}
+    for is_random, pair, n in pairs.groupBy("is_random", "pair").count().collect():
+        for first, second in [pair] if is_random else [pair, pair.upper(), pair.capitalize()]:
+            counts[is_random][(ALPHABET.index(first) + 1) * _WIDTH + ALPHABET.index(second) + 1] += n
+    random, ordinary = _log_chances(counts[True]), _log_chances(counts[False])
+    return StringModel(tuple(r - o for r, o in zip(random, ordinary)))
+
+
+def _log_chances(counts: list[int]) -> list[float]:
+    """Logarithm of the chance of each character after each; even chances after those never seen."""
+    found = []
+    for start in range(0, len(counts), _WIDTH):
+        after = counts[start : start + _WIDTH]
+        total = sum(after)
+        shares = [n / total if total else 1 / _WIDTH for n in after]
+        found += [math.log((1 - EVEN_SHARE) * share + EVEN_SHARE / _WIDTH) for share in shares]
+    return found
