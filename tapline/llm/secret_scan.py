@@ -199,7 +199,7 @@ def _is_secret(value: Column, kind: str, model: StringModel) -> Column:
     long_enough = F.length(value) >= KINDS[kind][2]
     if kind != "random":
         return long_enough
-    return F.when(long_enough & value.rlike("[0-9]") & ~value.rlike(_KNOWN), model.ratio(value) >= MIN_RATIO).otherwise(False)
+    return F.when(long_enough & ~value.rlike(_KNOWN), model.ratio(value) >= MIN_RATIO).otherwise(False)
 
 
 def _listed(kinds: tuple[str, ...]) -> Column:
@@ -244,7 +244,10 @@ def learn_strings(words: DataFrame) -> StringModel:
         for first, second in [pair] if is_random else [pair, pair.upper(), pair.capitalize()]:
             counts[is_random][(ALPHABET.index(first) + 1) * _WIDTH + ALPHABET.index(second) + 1] += n
     random, ordinary = _log_chances(counts[True]), _log_chances(counts[False])
-    return StringModel(tuple(r - o for r, o in zip(random, ordinary)))
+    ratios = [r - o for r, o in zip(random, ordinary)]
+    # A character that follows itself, as in ruled lines, is no sign of a random string.
+    ratios[:: _WIDTH + 1] = [min(ratio, 0.0) for ratio in ratios[:: _WIDTH + 1]]
+    return StringModel(tuple(ratios))
 
 
 def _log_chances(counts: list[int]) -> list[float]:
