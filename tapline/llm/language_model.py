@@ -3,9 +3,8 @@
 Spark counts words and word pairs of the training texts.  The counts are stored as sorted arrays that
 workers memory-map, so scoring needs neither a copy of the model in memory nor a shuffle of the texts.
 
-Words that make up less than a millionth of the corpus, or occur once, share the class of rare words:
-the model predicts the class from the word before, and the word within it by its own count.  That keeps
-what every worker holds in memory (numbers for each class) bounded, while the counts on disk cover all words.
+Every word has a number, its place among the sorted word hashes, so a pair of words is one 64-bit key.  What
+the model knows about a word is looked up on disk as well; memory does not bound the vocabulary.
 """
 
 from __future__ import annotations
@@ -24,51 +23,72 @@ from tapline.llm.common import saved, word_blocks
 from tapline.llm.sorted_arrays import SortedArrays, write_sorted_arrays
 from tapline.sources.tables import read_table
 
-#: The model knows pairs of words that make up at least one part in so many of all tokens.
-MAX_CLASSES = 1 << 20
 #: Added to every count where counts are smoothed.
 SMOOTHING = 0.1
 #: Tokens that a worker takes at a time.
 BLOCK_TOKENS = 1 << 19
+#: Stored discounts are multiples of one part in so many.
+DISCOUNT_PARTS = 1 << 24
 
 _hash = xxhash.xxh64_intdigest
 #: No word is empty or holds white space.
 _END, _BEGIN = np.array([_hash(b""), _hash(b" ")], np.uint64).view(np.int64)
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """Counts of all words by hash.  The numbers after the last word stand for the start and for unknown words."""
+
+    words: SortedArrays
+    tokens: int
+    distinct: int
+    texts: int
+
+    def numbers(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number and count of each word; the start counts once for each text."""
+        distinct, at = np.unique(hashes, return_inverse=True)
+        places, counts = self.words.find(distinct)
+        start = distinct == _BEGIN
+        places = np.where(start, self.distinct, np.where(places < 0, self.distinct + 1, places))
+        return places[at], np.where(start, self.texts, counts)[at]
+
+    def pair_keys(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        return self.numbers(before)[0] << 32 | self.numbers(tokens)[0]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Counts on disk, and the numbers of each class: known words by hash, then rare words, then the start.
+    """Counts on disk, by the numbers of the words.
 
-    ``words`` and ``pairs`` look counts up.  ``totals`` and ``left`` give for each class, as the word before,
-    its count and the probability left over for unseen followers; ``follows`` is the chance of a class
-    whatever stands before it.
+    ``pairs`` has the count of each pair, ``taken`` what the discounts take off all pairs that begin with a
+    word, and ``preceded`` the number of different words before a word.  Of the ``links`` between words,
+    ``even`` go to each word, known or not, whatever stands before it.
     """
 
-    words: SortedArrays
+    vocabulary: Vocabulary
     pairs: SortedArrays
-    tokens: int
-    distinct: int
-    rare_tokens: int
-    rare_distinct: int
-    classes: np.ndarray
-    totals: np.ndarray
-    left: np.ndarray
-    follows: np.ndarray
+    taken: SortedArrays
+    preceded: SortedArrays
     discounts: np.ndarray
+    link_discounts: np.ndarray
+    links: int
+    even: float
 
     def score(self, before: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Training count, smoothed unigram score and model score (log10) of each token after ``before``."""
-        distinct, places = np.unique(tokens, return_inverse=True)
-        counts = self.words.lookup(distinct)[places]
-        base = np.log10((counts + SMOOTHING) / (self.tokens + SMOOTHING * (self.distinct + 1)))
-        first, second = class_of(before, self.classes), class_of(tokens, self.classes)
-        pairs, places = np.unique(first << 32 | second, return_inverse=True)
-        seen = self.pairs.lookup(pairs)[places]
-        kept = (seen - self.discounts[np.minimum(seen, 3)]) / np.maximum(self.totals[first], 1)
-        chance = kept + self.left[first] * self.follows[second]
-        in_class = (counts + SMOOTHING) / (self.rare_tokens + SMOOTHING * (self.rare_distinct + 1))
-        return counts, base, np.log10(np.where(second == len(self.classes), chance * in_class, chance))
+        known = self.vocabulary
+        (first, totals), (second, counts) = known.numbers(before), known.numbers(tokens)
+        base = np.log10((counts + SMOOTHING) / (known.tokens + SMOOTHING * (known.distinct + 1)))
+        seen, preceded = _values(self.pairs, first << 32 | second), _values(self.preceded, second)
+        kept = (seen - self.discounts[np.minimum(seen, 3)]) / np.maximum(totals, 1)
+        left = np.where(totals > 0, _values(self.taken, first) / DISCOUNT_PARTS / np.maximum(totals, 1), 1)
+        follows = (preceded - self.link_discounts[np.minimum(preceded, 3)] + self.even) / self.links
+        return counts, base, np.log10(kept + left * follows)
+
+
+def _values(table: SortedArrays, keys: np.ndarray) -> np.ndarray:
+    distinct, at = np.unique(keys, return_inverse=True)
+    return table.lookup(distinct)[at]
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:
@@ -96,7 +116,7 @@ def text_scores(docs: DataFrame) -> DataFrame:
                 counts, base, scores = model.value.score(before, tokens)
                 for total, part in zip(sums, (np.ones(len(tokens)), counts > 0, base, scores)):
                     total += np.bincount(owners, part, batch.num_rows)
-            found = [sums[0].astype(np.int64), sums[1].astype(np.int64), np.full(batch.num_rows, model.value.tokens), sums[2], sums[3]]
+            found = [sums[0].astype(np.int64), sums[1].astype(np.int64), np.full(batch.num_rows, model.value.vocabulary.tokens), sums[2], sums[3]]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("held_out"), *map(pa.array, found)],
                 names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
@@ -117,43 +137,28 @@ def held_out(doc_id: Column) -> Column:
 
 def learn(docs: DataFrame) -> LanguageModel:
     """Count ``docs`` (binary column ``text``) and derive the model."""
-    spark = docs.sparkSession
     words = saved(_counted(docs, lambda before, tokens: tokens), "words")
-    tokens, distinct = words.agg(F.coalesce(F.sum("value"), F.lit(0)), F.count("*")).first()
-    known = words.where((F.col("value") > 1) & (F.col("value") * MAX_CLASSES >= tokens))
-    known = known.select("key", "value").toArrow()  # at most MAX_CLASSES rows
-    classes, counts = (known.column(name).to_numpy() for name in ("key", "value"))
-    classes = np.sort(classes)
-    rare, start = len(classes), len(classes) + 1
-    shared = spark.sparkContext.broadcast(classes)
-    pairs = saved(
-        _counted(docs, lambda before, tokens: class_of(before, shared.value) << 32 | class_of(tokens, shared.value)), "pairs"
-    )
-    first, second, seen = F.shiftright("key", 32), F.col("key").bitwiseAND(0xFFFFFFFF), F.least("value", F.lit(3))
+    texts = F.sum(F.when(F.col("key") == int(_END), F.col("value")))
+    tokens, distinct, texts = words.agg(F.coalesce(F.sum("value"), F.lit(0)), F.count("*"), F.coalesce(texts, F.lit(0))).first()
+    vocabulary = Vocabulary(write_sorted_arrays(words, "word-counts"), tokens, distinct, texts)
+    pairs = saved(_counted(docs, vocabulary.pair_keys), "pairs")
     discounts = _discounts(pairs.where("value <= 4").groupBy("value").count().collect())
-    # Two rows of numbers for each class at most.
-    by_first = pairs.groupBy(first.alias("class")).agg(
-        F.sum("value").alias("total"), *(F.sum((seen == n).cast("long")).alias(f"seen_{n}") for n in (1, 2, 3))
-    ).toArrow()
-    by_second = pairs.groupBy(second.alias("class")).agg(F.count("*").alias("before")).toArrow()
-    totals, left = np.zeros(start + 1, np.int64), np.ones(start + 1)
-    at = by_first.column("class").to_numpy()
-    totals[at] = by_first.column("total").to_numpy()
-    left[at] = sum(discounts[n] * by_first.column(f"seen_{n}").to_numpy() for n in (1, 2, 3)) / totals[at]
-    preceded = np.zeros(start, np.int64)
-    preceded[by_second.column("class").to_numpy()] = by_second.column("before").to_numpy()
+    off = F.when(F.col("value") == 1, float(discounts[1])).when(F.col("value") == 2, float(discounts[2])).otherwise(float(discounts[3]))
+    taken = pairs.groupBy(F.shiftright("key", 32).alias("key")).agg(F.round(F.sum(off) * DISCOUNT_PARTS).cast("bigint").alias("value"))
+    preceded = saved(pairs.groupBy(F.col("key").bitwiseAND(0xFFFFFFFF).alias("key")).agg(F.count("*").alias("value")), "preceded")
+    times = dict(map(tuple, preceded.groupBy(F.least("value", F.lit(5)).alias("value")).count().collect()))
+    link_discounts = _discounts([(value, n) for value, n in times.items() if value <= 4])
+    links = pairs.count()
+    even = sum(link_discounts[min(value, 3)] * n for value, n in times.items()) / (distinct + 1)
     return LanguageModel(
-        write_sorted_arrays(words, "word-counts"),
+        vocabulary,
         write_sorted_arrays(pairs, "pair-counts"),
-        tokens,
-        distinct,
-        tokens - int(counts.sum()),
-        distinct - rare,
-        classes,
-        totals,
-        left,
-        _lowest_order(preceded),
+        write_sorted_arrays(taken, "pair-discounts"),
+        write_sorted_arrays(preceded, "words-before"),
         discounts,
+        link_discounts,
+        links or 1,
+        even if links else 1.0,
     )
 
 
@@ -166,23 +171,6 @@ def _discounts(rows: list) -> np.ndarray:
     return np.array([0, *(np.clip(i - (i + 1) * share * n[i + 1] / n[i], 0.01, i - 0.01) for i in (1, 2, 3))])
 
 
-def _lowest_order(preceded: np.ndarray) -> np.ndarray:
-    """Chance of each class by the number of different classes before it, interpolated with even chances."""
-    values, times = np.unique(preceded[(preceded > 0) & (preceded <= 4)], return_counts=True)
-    off = _discounts(list(zip(values, times)))[np.minimum(preceded, 3)]
-    total = preceded.sum()
-    if not total:
-        return np.full(len(preceded), 1 / len(preceded))
-    return (preceded - off + off.sum() / len(preceded)) / total
-
-
-def class_of(hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Place of each word hash in ``classes``; the next two numbers stand for rare words and the start."""
-    at = np.searchsorted(classes, hashes)
-    known = np.append(classes, 0)[at] == hashes
-    return np.where(known & (at < len(classes)), at, np.where(hashes == _BEGIN, len(classes) + 1, len(classes)))
-
-
 def _counted(docs: DataFrame, key: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """``key`` and the number of tokens with it as ``value``; counted in blocks, then shuffled and summed."""
 

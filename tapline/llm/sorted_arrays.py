@@ -19,24 +19,33 @@ from tapline.session import fresh_dir
 
 @dataclass(frozen=True)
 class SortedArrays:
-    """Where the files of one table lie, with the first key of each, in ascending order.
+    """Where the files of one table lie, with the first key and the number of rows of each, in ascending order.
 
     Each file holds its keys and then their values, as 64-bit integers.
     """
 
     firsts: tuple[int, ...]
     files: tuple[str, ...]
+    rows: tuple[int, ...]
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
         """Values of the sorted ``keys``; 0 for those that the table does not have."""
-        values = np.zeros(len(keys), np.int64)
+        return self.find(keys)[1]
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in the whole table and values of the sorted ``keys``; -1 and 0 for those that it does not have."""
+        places, values = np.full(len(keys), -1, np.int64), np.zeros(len(keys), np.int64)
         edges = [*np.searchsorted(keys, self.firsts), len(keys)]
-        for file, start, end in zip(self.files, edges, edges[1:]):
+        offset = 0
+        for file, rows, start, end in zip(self.files, self.rows, edges, edges[1:]):
             if start < end:
                 table = mapped(file)
-                at = np.minimum(np.searchsorted(table[0], keys[start:end]), table.shape[1] - 1)
-                values[start:end] = np.where(table[0][at] == keys[start:end], table[1][at], 0)
-        return values
+                at = np.minimum(np.searchsorted(table[0], keys[start:end]), rows - 1)
+                known = table[0][at] == keys[start:end]
+                places[start:end] = np.where(known, offset + at, -1)
+                values[start:end] = np.where(known, table[1][at], 0)
+            offset += rows
+        return places, values
 
 
 def write_sorted_arrays(table: DataFrame, label: str) -> SortedArrays:
@@ -57,11 +66,11 @@ def write_sorted_arrays(table: DataFrame, label: str) -> SortedArrays:
                 out.write(keys.tobytes())
                 out.write(values.tobytes())
             file = f"{_uri(folder)}/{os.path.basename(path)}"
-            yield pa.RecordBatch.from_pydict({"first": [int(keys[0])], "file": [file]})
+            yield pa.RecordBatch.from_pydict({"first": [int(keys[0])], "file": [file], "rows": [len(keys)]})
 
     ranges = table.select("key", "value").repartitionByRange("key").sortWithinPartitions("key")
-    written = sorted(tuple(row) for row in ranges.mapInArrow(write, "first bigint, file string").collect())
-    return SortedArrays(tuple(first for first, _ in written), tuple(file for _, file in written))
+    written = sorted(tuple(row) for row in ranges.mapInArrow(write, "first bigint, file string, rows bigint").collect())
+    return SortedArrays(*(tuple(row[i] for row in written) for i in range(3)))
 
 
 def _uri(folder: str) -> str:
