@@ -10,13 +10,16 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Mapping
-from functools import lru_cache
+from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.llm.common import saved
+from tapline.llm.sorted_arrays import SortedArrays, write_sorted_arrays
 from tapline.sources.tables import read_table
 
 #: Rules as host and path, with their verdict.
@@ -27,8 +30,8 @@ UNWANTED_WORDS = (
     "ads", "bet", "bets", "casino", "escort", "jackpot", "pills", "poker", "porn", "sex", "slots", "spam",
     "tracker", "viagra", "warez", "xxx",
 )
-#: Most frequent words that the segmentation and the classifier know.
-VOCABULARY = 50_000
+#: Stored weights are multiples of one part in so many.
+WEIGHT_PARTS = 1 << 32
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LONGEST_WORD = 24
@@ -51,16 +54,20 @@ def url_verdicts(pages: DataFrame, rules: Mapping[str, str] = RULES) -> DataFram
     """
     part = lambda group: F.coalesce(F.regexp_extract("url", r"(?s)^.*?://([^/?#]*)([^?#]*)", group), F.lit(""))
     parsed = pages.select("page_id", F.translate(part(1), _UPPER, _LOWER).alias("host"), part(2).alias("path"))
-    segmented = saved(parsed.withColumn("words", _segmenter(word_costs(parsed))("host", "path")), "url-words")
+    segmented = saved(parsed.withColumn("words", _segmenter(count_words(parsed))("host", "path")), "url-words")
     weights, prior = learn_words(segmented)
 
     @F.pandas_udf("double")
     def unwanted(words: pd.Series) -> pd.Series:
-        return words.map(lambda found: sum((weights.get(word, 0.0) for word in found), prior) if len(found) else -1.0)
+        sizes = words.map(len).to_numpy(np.int64)
+        hashes, at = np.unique(np.concatenate([np.empty(0, np.int64), *words]).astype(np.int64), return_inverse=True)
+        found = weights.lookup(hashes)[at] / WEIGHT_PARTS
+        sums = np.bincount(np.repeat(np.arange(len(words)), sizes), found, len(words))
+        return pd.Series(np.where(sizes > 0, sums + prior, -1.0))
 
     rule = _longest_rule(rules)
     by_rule = F.coalesce(*(F.when(F.col("rule") == name, verdict) for name, verdict in rules.items()))
-    judged = segmented.select("page_id", "host", "path", rule.alias("rule"), unwanted("words").alias("odds"))
+    judged = segmented.select("page_id", "host", "path", rule.alias("rule"), unwanted(F.transform("words", lambda word: F.xxhash64(word))).alias("odds"))
     verdict = F.coalesce(by_rule, F.when(F.col("odds") > 0, "block").otherwise("allow"))
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"))
 
@@ -75,8 +82,24 @@ def _longest_rule(rules: Mapping[str, str]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("string"))
 
 
-def word_costs(parsed: DataFrame) -> dict[str, float]:
-    """Cost (negative log probability) of the words that addresses set apart, the most frequent ones.
+@dataclass(frozen=True)
+class WordCounts:
+    """Counts of words by their hash, on disk, and their sum."""
+
+    counts: SortedArrays
+    total: int
+
+    def costs(self, names: Iterable[str]) -> dict[str, float]:
+        """Cost (negative log probability) of each known word inside ``names``."""
+        parts = list({name[i:j] for name in names for i in range(len(name)) for j in range(i + 1, min(len(name), i + _LONGEST_WORD) + 1)})
+        # The hash that Spark's xxhash64 gives.
+        hashes = np.fromiter((xxhash.xxh64_intdigest(part, 42) for part in parts), np.uint64, len(parts)).view(np.int64)
+        distinct, at = np.unique(hashes, return_inverse=True)
+        return {part: math.log(self.total / n) for part, n in zip(parts, self.counts.lookup(distinct)[at].tolist()) if n}
+
+
+def count_words(parsed: DataFrame) -> WordCounts:
+    """Count the words that addresses set apart.
 
     Words are set apart by hyphens in hosts and by any character that is no letter in paths.
     """
@@ -85,21 +108,25 @@ def word_costs(parsed: DataFrame) -> dict[str, float]:
         F.regexp_extract_all(F.lower("path"), F.lit(r"(?<![a-z0-9])[a-z]{2,}(?![a-z0-9])"), F.lit(0)),
         F.array(*map(F.lit, UNWANTED_WORDS)),
     )
-    counts = parsed.select(F.explode(apart).alias("word")).groupBy("word").count()
-    frequent = counts.where(F.length("word") <= _LONGEST_WORD).orderBy(F.desc("count"), "word").limit(VOCABULARY).collect()
-    total = sum(row["count"] for row in frequent)
-    return {row["word"]: math.log(total / row["count"]) for row in frequent}
+    words = parsed.select(F.explode(apart).alias("word")).where(F.length("word") <= _LONGEST_WORD)
+    counts = saved(words.groupBy(F.xxhash64("word").alias("key")).agg(F.count("*").alias("value")), "url-word-counts")
+    return WordCounts(write_sorted_arrays(counts, "url-word-counts"), counts.agg(F.sum("value")).first()[0] or 0)
 
 
-def _segmenter(costs: dict[str, float]):
+def _segmenter(known: WordCounts):
     @F.pandas_udf("array<string>")
     def words_of(hosts: pd.Series, paths: pd.Series) -> pd.Series:
-        split = lru_cache(maxsize=100_000)(lambda name: segment(name, costs))
-        found = []
-        for host, path in zip(hosts, paths):
-            words = [word for name in re.findall("[a-z]+", host) for word in split(name)]
-            found.append(words + ["/" + word for word in re.findall("[a-z]+", path.lower())])
-        return pd.Series(found)
+        names = [re.findall("[a-z]+", host) for host in hosts]
+        different = {name for found in names for name in found}
+        costs = known.costs(different)
+        split = {name: segment(name, costs) for name in different}
+        return pd.Series(
+            [
+                [word for name in found for word in split[name]] + ["/" + word for word in re.findall("[a-z]+", path.lower())]
+                for found, path in zip(names, paths)
+            ],
+            dtype=object,
+        )
 
     return words_of
 
@@ -128,17 +155,17 @@ def segment(name: str, costs: Mapping[str, float]) -> list[str]:
     return words[::-1]
 
 
-def learn_words(segmented: DataFrame) -> tuple[dict[str, float], float]:
-    """Log-odds of unwanted over other addresses for each frequent word, and before any word."""
+def learn_words(segmented: DataFrame) -> tuple[SortedArrays, float]:
+    """Log-odds of unwanted over other addresses for each word, by its hash, and before any word."""
     unwanted = F.arrays_overlap("words", F.array(*map(F.lit, UNWANTED_WORDS)))
     rows = segmented.select("words", F.coalesce(unwanted, F.lit(False)).cast("long").alias("unwanted"))
     bad, every = rows.agg(F.coalesce(F.sum("unwanted"), F.lit(0)), F.count("*")).first()
     if not 0 < bad < every:
-        return {}, -1.0
-    words = rows.select("unwanted", F.explode("words").alias("word")).groupBy("word")
-    words = words.agg(F.sum("unwanted").alias("bad"), F.count("*").alias("all"))
-    words = words.orderBy(F.desc("all"), "word").limit(VOCABULARY).collect()
-    in_bad, in_all = sum(row.bad for row in words), sum(row["all"] for row in words)
-    smoothed = lambda n, total: math.log((n + 1) / (total + len(words)))
-    weights = {row.word: smoothed(row.bad, in_bad) - smoothed(row["all"] - row.bad, in_all - in_bad) for row in words}
-    return weights, math.log(bad / (every - bad))
+        return SortedArrays((), (), ()), -1.0
+    words = rows.select("unwanted", F.explode("words").alias("word")).groupBy(F.xxhash64("word").alias("key"))
+    words = saved(words.agg(F.sum("unwanted").alias("bad"), F.count("*").alias("all")), "url-word-labels")
+    in_bad, in_all, different = words.agg(F.sum("bad"), F.sum("all"), F.count("*")).first()
+    smoothed = lambda n, total: F.log((n + 1) / F.lit(float(total + different)))
+    weight = smoothed(F.col("bad"), in_bad) - smoothed(F.col("all") - F.col("bad"), in_all - in_bad)
+    weights = words.select("key", F.round(weight * WEIGHT_PARTS).cast("bigint").alias("value"))
+    return write_sorted_arrays(weights, "url-word-weights"), math.log(bad / (every - bad))
