@@ -99,18 +99,18 @@ class WordCounts:
 
 
 def count_words(parsed: DataFrame) -> WordCounts:
-    """Count the words that addresses set apart.
+    """Count the words that addresses set apart, and each of ``UNWANTED_WORDS`` once more.
 
     Words are set apart by hyphens in hosts and by any character that is no letter in paths.
     """
     apart = F.concat(
         F.regexp_extract_all("host", F.lit(r"(?<![a-z0-9])[a-z]+(?=-)|(?<=-)[a-z]+(?![a-z0-9])"), F.lit(0)),
         F.regexp_extract_all(F.lower("path"), F.lit(r"(?<![a-z0-9])[a-z]{2,}(?![a-z0-9])"), F.lit(0)),
-        F.array(*map(F.lit, UNWANTED_WORDS)),
     )
-    words = parsed.select(F.explode(apart).alias("word")).where(F.length("word") <= _LONGEST_WORD)
+    unwanted = parsed.sparkSession.createDataFrame([(word,) for word in UNWANTED_WORDS], "word string")
+    words = parsed.select(F.explode(apart).alias("word")).unionByName(unwanted).where(F.length("word") <= _LONGEST_WORD)
     counts = saved(words.groupBy(F.xxhash64("word").alias("key")).agg(F.count("*").alias("value")), "url-word-counts")
-    return WordCounts(write_sorted_arrays(counts, "url-word-counts"), counts.agg(F.sum("value")).first()[0] or 0)
+    return WordCounts(write_sorted_arrays(counts, "url-word-counts"), counts.agg(F.sum("value")).first()[0])
 
 
 def _segmenter(known: WordCounts):
@@ -134,7 +134,9 @@ def _segmenter(known: WordCounts):
 def segment(name: str, costs: Mapping[str, float]) -> list[str]:
     """The likeliest split of ``name`` into words (Viterbi).
 
-    An unknown word costs a constant and more for each letter, so that unknown names stay whole.
+    An unknown word costs a constant and more for each letter, so that unknown names stay whole.  Unknown
+    letters beside known words cost as much as five more, so that a short word does not break up a name that
+    only happens to hold it.
     """
     best, cut = [0.0], [0]
     for end in range(1, len(name) + 1):
@@ -144,7 +146,10 @@ def segment(name: str, costs: Mapping[str, float]) -> list[str]:
             if name[start:end] in costs
         ]
         # Unknown stretches of any length: the cost per letter allows to extend the one before.
-        options += [(best[start] + 12 + 2.5 * (end - start), start) for start in range(max(0, end - 64), end)]
+        options += [
+            (best[start] + 12 + 2.5 * (end - start + (0 if end - start == len(name) else 5)), start)
+            for start in range(max(0, end - 64), end)
+        ]
         cost, start = min(options)
         best.append(cost)
         cut.append(start)
