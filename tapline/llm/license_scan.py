@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.llm.license_texts import NAMES, NOTICES, TEXTS
+from tapline.llm.license_texts import NAMES, NOTICES, SPDX_LINES, TEXTS
 from tapline.sources.tables import read_table
 
 #: Spellings that mean the same, as patterns over lower-case words, and the one that stands for them.
@@ -32,7 +32,12 @@ SPELLINGS = (
 #: Every known text has one of these; texts and lines without one need no further look.
 CLUES = r"(?i)licen[cs]|permi(ssion|tted)|(releas|distribut)ed under"
 
-_COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(copyright|©|\(c\))[^\n]*\d{4}[^\n]*$"
+#: Lines with a year, a copyright sign or a name after "Copyright", and reservations on a line of their own.
+#: Others may be lines of the licence that happen to begin with the word.
+_COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\n]*((?i:copyright|©|\(c\))[^\n]*\d{4}[^\n]*|(?i:copyright\x20*(\(c\)|©)|©)[^\n]*"
+    r"|Copyright\x20+(?!Act|Holder|Law|Licen|Notice|Owner)\p{Lu}[^\n]*|(?i:all\x20rights\x20reserved)[^\p{L}\n]*)$"
+)
 
 
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
@@ -64,7 +69,7 @@ def licenses(docs: DataFrame) -> DataFrame:
 def known_digests(spark: SparkSession) -> DataFrame:
     """``digest`` and ``license`` of every known text and notice, each digest once."""
     notices = [(license, notice.format(name)) for license, name in NAMES for notice in NOTICES]
-    known = spark.createDataFrame([*TEXTS, *notices], "license string, text string")
+    known = spark.createDataFrame([*TEXTS, *notices, *SPDX_LINES], "license string, text string")
     return known.groupBy(digest(F.col("text")).alias("digest")).agg(F.min("license").alias("license"))
 
 

@@ -1,9 +1,11 @@
 """Texts and notices of common licences, by SPDX identifier.
 
 The wording is that of the licences; line breaks, case, punctuation and copyright lines do not matter,
-because the scan compares normalised texts.
+because the scan compares normalised texts.  Long licences lie in ``license_files``, named by identifier.
 """
 
+from importlib.resources import files
+
 _MIT_GRANT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation
@@ -84,8 +86,22 @@ an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express o
 specific language governing permissions and limitations under the License.
 """
 
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def _long_texts() -> list[tuple[str, str]]:
+    """The licences in ``license_files``, each with and without what follows its terms."""
+    found = []
+    for file in sorted(files(__package__).joinpath("license_files").iterdir(), key=lambda file: file.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        found += [(name, text), (name, terms + end), (name, terms)] if end else [(name, text)]
+    return found
+
+
 #: Whole texts that state a licence.
 TEXTS = (
+    *_long_texts(),
     ("MIT", _MIT_GRANT),
     ("MIT", "MIT License" + _MIT_GRANT),
     ("MIT", "The MIT License (MIT)" + _MIT_GRANT),
@@ -140,3 +156,14 @@ NOTICES = (
     "This project is licensed under the {}",
     "This software is licensed under the {}",
 )
+
+_GNU = ("GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "GFDL-1.2", "GFDL-1.3")
+
+#: Identifiers that lines of the form ``SPDX-License-Identifier: MIT`` name.
+IDENTIFIERS = (
+    *sorted({license for license, _ in (*TEXTS, *NAMES)} | set(_GNU)),
+    *(f"{license}-{which}" for license in _GNU for which in ("only", "or-later")),
+    "Artistic-2.0", "BSL-1.0", "CC-BY-3.0", "CC-BY-SA-3.0", "CDDL-1.0", "EPL-1.0", "EPL-2.0", "EUPL-1.2", "MIT-0",
+    "MS-PL", "OFL-1.1", "PostgreSQL", "PSF-2.0", "Unlicense", "WTFPL",
+)
+SPDX_LINES = tuple((license, f"SPDX-License-Identifier: {license}") for license in IDENTIFIERS)
