@@ -9,15 +9,15 @@ digits are found here: the first precision (1 to 9 significant digits) whose
 rounding of the exact value (half to even, so a tie takes the even digit) reads
 back as the same float.
 
-``exact_float_text`` does this in four projections (exact expansion; shortest
-precision; digits and exponent at that precision; the final layout), each piece
-computed once and referenced by name to keep the generated code small.
-``with_float_text`` keeps Spark's cast where it is sure to be shortest and
-searches for the few other values only.
+``shortest_float_texts`` does this for an array of floats.  ``with_float_text`` keeps
+Spark's cast where it is sure to be shortest and searches only in the few rows with other values.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -140,55 +140,46 @@ def _layout(value: Column, sign: Column, digits: Column, exponent: Column) -> Co
     )
 
 
-def exact_float_text(df: DataFrame, columns: list[str], suffix: str = "__text") -> DataFrame:
-    """``df`` plus, for each float column ``c``, a string column ``c + suffix`` in Java's form.
+def shortest_float_texts(values: Column) -> Column:
+    """The texts of an array of floats, in Java's form.
 
-    ``with_float_text`` gives the same texts and searches only where it must.
+    Each step is a lambda function over the results of the one before, so every piece is computed once
+    and the plan holds the search once, for however many columns.
     """
-    parts = ("sign", "expansion", "expansion_exp", "precision", "digits", "exp")
-    names = {c: {part: f"{c}{suffix}_{part}" for part in parts} for c in columns}
-
-    def col(c: str, part: str) -> Column:
-        return F.col(names[c][part])
-
-    finite = {
-        c: ~(F.isnan(c) | F.col(c).isin(float("inf"), float("-inf")) | (F.col(c) == 0)) for c in columns
-    }
-    staged = df.select(
-        "*",
-        *[
-            F.when(finite[c], piece).alias(names[c][part])
-            for c in columns
-            for piece, part in zip(_expansion(F.col(c)), parts[:3])
-        ],
-    )
-    staged = staged.select(
-        "*",
-        *[
-            _shortest_precision(
-                F.col(c), col(c, "sign"), col(c, "expansion"), col(c, "expansion_exp")
-            ).alias(names[c]["precision"])
-            for c in columns
-        ],
+    expanded = F.transform(
+        values,
+        lambda value: _named(
+            value=value,
+            **dict(zip(("sign", "digits", "exponent"), _expansion(F.when(~_is_special(value), value)))),
+        ),
     )
-    staged = staged.select(
-        "*",
-        *[
-            piece.alias(names[c][part])
-            for c in columns
-            for piece, part in zip(
-                _shortest(col(c, "expansion"), col(c, "expansion_exp"), col(c, "precision")),
-                ("digits", "exp"),
-            )
-        ],
+    measured = F.transform(
+        expanded,
+        lambda x: _named(
+            value=x["value"],
+            sign=x["sign"],
+            digits=x["digits"],
+            exponent=x["exponent"],
+            precision=_shortest_precision(x["value"], x["sign"], x["digits"], x["exponent"]),
+        ),
     )
-    return staged.select(
-        *df.columns,
-        *[
-            _layout(F.col(c), col(c, "sign"), col(c, "digits"), col(c, "exp")).alias(c + suffix)
-            for c in columns
-        ],
+    cut = F.transform(
+        measured,
+        lambda x: _named(
+            value=x["value"],
+            sign=x["sign"],
+            **dict(zip(("digits", "exponent"), _shortest(x["digits"], x["exponent"], x["precision"]))),
+        ),
     )
+    return F.transform(cut, lambda x: _layout(x["value"], x["sign"], x["digits"], x["exponent"]))
+
+
+def _named(**parts: Column) -> Column:
+    return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+
+def _is_special(value: Column) -> Column:
+    return F.isnan(value) | value.isin(float("inf"), float("-inf")) | (value == 0)
 
 
 # A text of so few significant digits is the only one of its length or less that reads back
@@ -200,21 +191,14 @@ def with_float_text(df: DataFrame, columns: list[str], suffix: str = "__text") -
     """``df`` plus, for each float column ``c``, a string column ``c + suffix``.
 
     The plain cast is kept where it has at most ``ALWAYS_SHORTEST_DIGITS`` digits, as nearly
-    all scores and strengths do; only for other values are the shortest digits searched.
+    all scores and strengths do.  Only in rows with any other value are the shortest digits searched.
     """
     cast = {c: F.col(c).cast(T.StringType()) for c in columns}
-    long = {
-        c: F.length(F.regexp_replace(F.substring_index(text, "E", 1), r"^-?0?\.?0*|\.0$|\.", ""))
-        > ALWAYS_SHORTEST_DIGITS
-        for c, text in cast.items()
-    }
-    rare = [f"{c}__long" for c in columns]
-    searched = exact_float_text(
-        df.select("*", *(F.when(long[c], F.col(c)).alias(name) for c, name in zip(columns, rare))), rare, suffix
-    )
+    # With its point, a text of so many characters has no more digits than that.
+    long = reduce(or_, (F.length(text) > ALWAYS_SHORTEST_DIGITS + 1 for text in cast.values()))
+    searched = df.withColumn("_searched", F.when(long, shortest_float_texts(F.array(*columns))))
     return searched.select(
-        *df.columns,
-        *(F.coalesce(F.col(name + suffix), cast[c]).alias(c + suffix) for c, name in zip(columns, rare)),
+        *df.columns, *(F.coalesce(F.get("_searched", F.lit(i)), cast[c]).alias(c + suffix) for i, c in enumerate(columns))
     )
 
 

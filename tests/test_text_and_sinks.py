@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tapline.functions.text import exact_float_text, with_float_text
+from tapline.functions.text import shortest_float_texts, with_float_text
 from tapline.operators.aggregates import average_with_count
 from tapline.operators.projections import format_reviews
 from tapline.plans import reports
@@ -44,11 +44,11 @@ def _sample_floats():
     return [float(v) for v in values]
 
 
-@pytest.mark.parametrize("render", ["exact", "dictionary"])
+@pytest.mark.parametrize("render", ["search", "cast where shortest"])
 def test_float_text_matches_brute_force(spark, render):
     values = _sample_floats()
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v float")
-    out = exact_float_text(df, ["v"], "_t") if render == "exact" else with_float_text(df, ["v"], "_t")
+    out = df.select("*", shortest_float_texts(F.array("v"))[0].alias("v_t")) if render == "search" else with_float_text(df, ["v"], "_t")
     got = [(r.v, r.v_t) for r in out.collect()]
     for v, text in got:
         if v is None:
