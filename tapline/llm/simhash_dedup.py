@@ -5,8 +5,9 @@ reaches by flipping at most one bit, with one further bit left open.  So every f
 emits the variants within half the radius, variants are shuffled, and fingerprints that
 meet in one are linked.  Emitting every variant of every fingerprint would take over two
 thousand rows each.  A first, coarse round therefore leaves a whole block of bits open
-(about 130 rows each), and only fingerprints that meet another one there emit the exact
-variants.  No step lists the pairs of a group: a group links to its smallest member.
+(about 130 rows each).  Fingerprints that meet there are linked to a neighbour if it is near
+enough.  What remains are groups that hold several components.  The members of small ones are compared, and
+only those of large ones emit the exact variants, so no step lists the pairs of a large group.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ HASH_SEED = 42
 
 #: First and last-plus-one bit of the blocks that the coarse round leaves open in turn.
 BLOCKS = ((0, 22), (22, 43), (43, 64))
+#: Members of a group up to which comparing them takes less work than their exact variants.
+COMPARED_MEMBERS = 256
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
@@ -127,30 +130,68 @@ def _shingle_hashes(text: bytes | None, width: int) -> Iterator[np.ndarray]:
 def linked_fingerprints(prints: DataFrame) -> DataFrame:
     """``(print, least)`` links that join all distinct ``print`` values within three bits.
 
-    Every link is between fingerprints that differ in at most three bits, and every such pair
-    is connected over links.
+    Every link is between fingerprints that are connected over steps of at most three bits, and every pair
+    within three bits is connected over links.
     """
     coarse = prints.select("print", F.explode(F.array(*_coarse_variants(F.col("print")))).alias("met"))
-    coarse = coarse.select("print", "met.*")
-    group = Window.partitionBy("block", "value").orderBy("flipped", "print")
-    meeting = coarse.withColumns(
-        {"before": F.lag("flipped").over(group), "after": F.lead("flipped").over(group)}
-    ).where("before is not null or after is not null")
+    group = Window.partitionBy("block", "value").orderBy("print")
+    meeting = (
+        coarse.select("print", "met.*")
+        .withColumns({"least": F.first("print").over(group), "before": F.lag("print").over(group), "after": F.lead("print").over(group)})
+        .where("before is not null or after is not null")
+        .drop("after")
+    )
+    meeting = saved(meeting, "meeting-fingerprints")
+    # Near copies meet in very many groups.  Most are within reach of a neighbour or of the smallest member,
+    # and once these are joined, a missing link can only be in a group that still holds two components.
+    close = [meeting.select("print", F.col(other).alias("least")).where("print != least").where(_near("print", "least")) for other in ("least", "before")]
+    roots = connected_components(close[0].union(close[1]))
+    known = meeting.join(roots, F.col("print") == F.col("node"), "left").select(
+        "print", "block", "value", "flipped", F.coalesce("root", "print").alias("root")
+    )
+    groups = known.groupBy("block", "value").agg(
+        F.count("*").alias("members"), F.count_if(F.col("flipped") == 0).alias("unflipped"),
+        F.min("root").alias("lowest"), F.max("root").alias("highest"),
+    )
+    open_groups = groups.where("lowest != highest").drop("lowest", "highest")
+    left = saved(known.join(open_groups, ["block", "value"]), "unlinked-fingerprints")
+    small = F.col("members") <= COMPARED_MEMBERS
+    found = _compared(left.where(small)).union(_split_by_midpoints(left.where(~small)))
+    return found.union(roots.select("node", "root")).distinct()
+
+
+def _near(one: str, other: str) -> Column:
+    return F.bit_count(F.col(one).bitwiseXOR(F.col(other))) <= MAX_DISTANCE
+
+
+def _compared(members: DataFrame) -> DataFrame:
+    """Links between the components of each small group, from comparing its members."""
+    group = members.groupBy("block", "value").agg(F.collect_list(F.struct("root", "print")).alias("members"))
+
+    def links(one: Column) -> Column:
+        near = lambda other: (one["root"] < other["root"]) & (F.bit_count(one["print"].bitwiseXOR(other["print"])) <= MAX_DISTANCE)
+        return F.transform(F.filter("members", near), lambda other: F.struct(other["print"].alias("print"), one["print"].alias("least")))
+
+    return group.select(F.explode(F.flatten(F.transform("members", links))).alias("link")).select("link.*")
+
+
+def _split_by_midpoints(members: DataFrame) -> DataFrame:
+    """Links within each large group, from the exact midpoints that its members share."""
     points = None
     for block, (first, last) in enumerate(BLOCKS):
         inside = [_bit(i) for i in range(first, last)]
         variant = F.col("value").bitwiseOR(F.col("print").bitwiseAND(F.lit(_signed(sum(1 << i for i in range(first, last))))))
         # Only fingerprints that agree outside the block can differ in two or three bits inside it.
-        agreeing = (F.col("flipped") == 0) & ((F.col("before") == 0) | (F.col("after") == 0))
+        agreeing = (F.col("flipped") == 0) & (F.col("unflipped") > 1)
         flips = F.when(agreeing, _longs([0, *inside])).otherwise(_longs([0]))
-        here = meeting.where(F.col("block") == block).select("print", F.explode(flips).alias("flip"), variant.alias("variant"))
+        here = members.where(F.col("block") == block).select("print", F.explode(flips).alias("flip"), variant.alias("variant"))
         here = here.select("print", F.col("variant").bitwiseXOR(F.col("flip")).alias("variant"), F.explode(_longs(inside)).alias("open"))
         here = here.select("print", "open", F.col("variant").bitwiseAND(F.bitwise_not("open")).alias("point"))
         points = here if points is None else points.union(here)
     # At most 128 fingerprints lie within one flip of a midpoint.
     least = F.min("print").over(Window.partitionBy("open", "point"))
     links = points.select("print", least.alias("least")).where("print != least").distinct()
-    return links.where(F.bit_count(F.col("print").bitwiseXOR(F.col("least"))) <= MAX_DISTANCE)
+    return links.where(_near("print", "least"))
 
 
 def _coarse_variants(value: Column) -> list[Column]:
