@@ -28,6 +28,17 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
+def matching_rows(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` and text are in ``keys`` (``left_semi``) or are not (``left_anti``).
+
+    ``keys`` has ``doc_id`` and ``text_hash``, the ``xxhash64`` of the text.  Null ids match null ids, rows that share an
+    id but not a text are told apart, and ``docs`` may have columns of any name.
+    """
+    same_id = F.col("_docs.doc_id").eqNullSafe(F.col("_keys.doc_id"))
+    same_text = F.xxhash64("_docs.text") == F.col("_keys.text_hash")
+    return docs.alias("_docs").join(keys.select("doc_id", "text_hash").alias("_keys"), same_id & same_text, how)
+
+
 def words(text: Column) -> Column:
     """The words of ``text`` as an array; null counts as empty text."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), WORD_BREAKS), lambda word: word != "")

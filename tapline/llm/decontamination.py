@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.llm.common import saved
+from tapline.llm.common import matching_rows, saved
 from tapline.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -46,12 +46,8 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, containment: float = CO
 
     Rows are judged by their own text, also where ids are null or repeated.
     """
-    found = _contained_rows(docs, items, containment).select(
-        F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")
-    )
-    found = saved(found.distinct(), "contaminated")
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash"))
-    return docs.join(found, same, "left_anti")
+    found = _contained_rows(docs, items, containment).select("doc_id", "text_hash").distinct()
+    return matching_rows(docs, saved(found, "contaminated"), "left_anti")
 
 
 def _contained_rows(docs: DataFrame, items: DataFrame, containment: float) -> DataFrame:

@@ -3,30 +3,34 @@
 A good document is preferred to a poor one.  The chance of that preference is modelled as the
 logistic function of the difference of the two scores, and scores are weighted sums of text
 features, so the weights come from a logistic regression on feature differences without an
-intercept.  The cutoff is the quantile of the labelled scores at the share of poor labels.
+intercept.  The cutoff is the quantile of all labelled scores at the share of poor labels.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.llm.common import saved, word_blocks
+from tapline.llm.common import matching_rows, saved, word_blocks
 from tapline.sources.tables import read_table
 
-#: Labelled documents of each class that the weights are fitted on, at most.
+#: Labelled documents of each class that the weights are fitted on, about.
 SAMPLE_PER_CLASS = 10_000
 #: Preference pairs drawn from the sample.
 PAIRS = 60_000
 #: Score at the cutoff: documents below it are predicted to be of poor quality.
 CUTOFF = 0.3
 
+#: Places of the hash by which the sample is picked, and ranges counted in one pass over the scores.
+_PLACES = 1 << 30
+_RANGES = 1_000
+
 _UPPER = bytes(range(65, 91))
 _LOWER = bytes(range(97, 123))
 _DIGITS = b"0123456789"
@@ -48,12 +52,14 @@ class QualityModel:
     weights: tuple[float, ...]
     threshold: float
 
+    def total(self, features: str) -> Column:
+        """Weighted sum of the array column ``features``, standardised."""
+        factors = [(m, w / s) for m, w, s in zip(self.mean, self.weights, self.scale)]
+        return sum(((F.col(features)[i] - F.lit(m)) * F.lit(f) for i, (m, f) in enumerate(factors)), F.lit(0.0))
+
     def score(self, features: str) -> Column:
         """Score from 0 to 1 of the array column ``features``; the cutoff quantile maps to ``CUTOFF``."""
-        factors = [w / s for w, s in zip(self.weights, self.scale)]
-        offset = sum(m * f for m, f in zip(self.mean, factors)) + self.threshold + float(np.log(1 / CUTOFF - 1))
-        total = sum((F.col(features)[i] * F.lit(f) for i, f in enumerate(factors)), F.lit(0.0))
-        return 1 / (1 + F.exp(F.lit(offset) - total))
+        return 1 / (1 + F.exp(F.lit(self.threshold + float(np.log(1 / CUTOFF - 1))) - self.total(features)))
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,24 +77,27 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     quality, or without a document, teach nothing; without labels of both classes every score is
     0.5.  Repeated rows each get a row.
     """
+    return _scored(docs, labels).drop("text_hash")
+
+
+def _scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
     measured = saved(text_features(docs).withColumn("held_out", held_out("doc_id")), "quality-features")
     model = fit_ranking(
-        measured.where("not held_out").join(labels.select("doc_id", "quality"), "doc_id").select("features", "quality")
+        measured.where("not held_out").join(labels.select("doc_id", "quality"), "doc_id").select("doc_id", "features", "quality")
     )
     score = model.score("features") if model else F.lit(0.5)
-    return measured.select("doc_id", "held_out", score.alias("score")).withColumn(
+    return measured.select("doc_id", "text_hash", "held_out", score.alias("score")).withColumn(
         "predicted", (F.col("score") >= CUTOFF).cast("int")
     )
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents predicted to be of poor quality; columns are unchanged.
+    """``docs`` without the rows predicted to be of poor quality; columns are unchanged.
 
-    Rows that share a ``doc_id`` stay if any of them is good; rows without one stay.
+    Each row is judged by its own text, also where ids are null or repeated.
     """
-    scores = quality_scores(docs.select("doc_id", "text"), labels)
-    poor = scores.groupBy(F.col("doc_id").alias("id")).agg(F.max("predicted").alias("good")).where("good = 0")
-    return docs.join(saved(poor, "poor-documents"), F.col("doc_id") == F.col("id"), "left_anti")
+    poor = _scored(docs.select("doc_id", "text"), labels).where("predicted = 0").select("doc_id", "text_hash").distinct()
+    return matching_rows(docs, saved(poor, "poor-documents"), "left_anti")
 
 
 def held_out(doc_id: str) -> Column:
@@ -97,28 +106,60 @@ def held_out(doc_id: str) -> Column:
 
 
 def fit_ranking(labelled: DataFrame) -> QualityModel | None:
-    """Fit the ranking to rows of ``features`` and ``quality``; None if a class is missing.
+    """Fit the ranking to rows of ``doc_id``, ``features`` and ``quality``; None if a class is missing.
 
-    Uses up to ``SAMPLE_PER_CLASS`` rows of each class, picked by a hash of their features.
+    The weights are fitted on about ``SAMPLE_PER_CLASS`` rows of each class, picked by a hash of ``doc_id``.  The cutoff is
+    the exact quantile over all rows.
     """
-    classes, shares = [], []
-    for quality in (0, 1):
-        rows = labelled.where(F.col("quality") == quality)
-        shares.append(rows.count())
-        sample = rows.orderBy(F.xxhash64("features"), "features").limit(SAMPLE_PER_CLASS).collect()
-        classes.append(np.array([row.features for row in sample]))
-    if not all(shares):
+    counts = {row.quality: row["count"] for row in labelled.groupBy("quality").count().collect()}
+    if not (counts.get(0) and counts.get(1)):
         return None
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(_PLACES))
+    classes = []
+    for quality in (0, 1):
+        share = min(_PLACES, -(-SAMPLE_PER_CLASS * _PLACES // counts[quality]))
+        rows = labelled.where((F.col("quality") == quality) & (place < share)).select("features", F.xxhash64("doc_id").alias("order"))
+        # The limit matters only if very many rows share an id.
+        rows = sorted(rows.limit(2 * SAMPLE_PER_CLASS).collect(), key=lambda row: (row.order, row.features))
+        classes.append(np.array([row.features for row in rows]).reshape(-1, len(FEATURES)))
     poor, good = classes
+    if not (len(poor) and len(good)):
+        return None
     both = np.vstack(classes)
     mean, scale = both.mean(axis=0), both.std(axis=0)
     scale[scale == 0] = 1
     draw = np.random.default_rng(0)
     difference = (good[draw.integers(len(good), size=PAIRS)] - poor[draw.integers(len(poor), size=PAIRS)]) / scale
     weights = _fit_logistic(difference)
-    scores = [(rows - mean) / scale @ weights for rows in classes]
-    threshold = _weighted_quantile(scores, [n / len(s) for n, s in zip(shares, scores)], shares[0] / sum(shares))
-    return QualityModel(tuple(map(float, mean)), tuple(map(float, scale)), tuple(map(float, weights)), threshold)
+    model = QualityModel(tuple(map(float, mean)), tuple(map(float, scale)), tuple(map(float, weights)), 0.0)
+    totals = saved(labelled.where("quality in (0, 1)").select(model.total("features").alias("value")), "labelled-scores")
+    return replace(model, threshold=gap_after(totals, counts[0]))
+
+
+def gap_after(values: DataFrame, place: int) -> float:
+    """Midway between the ``place``-th smallest ``value`` and the next one, exactly, for any number of rows.
+
+    Each pass counts the values in equal ranges and goes on with the range that holds the place, until all
+    values in it are equal.
+    """
+    low, high, count = values.agg(F.min("value"), F.max("value"), F.count("value")).first()
+    before = 0
+    while low < high:
+        width = (high - low) / _RANGES
+        number = F.least(F.floor((F.col("value") - low) / width), F.lit(_RANGES - 1)) if width else F.lit(0)
+        inside = values.where(F.col("value").between(low, high)).groupBy(number.alias("range"))
+        ranges = inside.agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n"))
+        for row in sorted(ranges.collect(), key=lambda row: row.low):
+            if before + row.n >= place:
+                break
+            before += row.n
+        if (row.low, row.high) == (low, high):
+            break
+        low, high = row.low, row.high
+    up_to, following = values.agg(
+        F.count_if(F.col("value") <= low), F.min(F.when(F.col("value") > low, F.col("value")))
+    ).first()
+    return low if up_to > place or following is None else (low + following) / 2
 
 
 def _fit_logistic(difference: np.ndarray, ridge: float = 1e-3, steps: int = 30) -> np.ndarray:
@@ -135,28 +176,19 @@ def _fit_logistic(difference: np.ndarray, ridge: float = 1e-3, steps: int = 30)
     return weights
 
 
-def _weighted_quantile(scores: list[np.ndarray], weights: list[float], share: float) -> float:
-    """Midway between the scores around the point below which ``share`` of the weight lies."""
-    values = np.concatenate(scores)
-    weight = np.concatenate([np.full(len(s), w) for s, w in zip(scores, weights)])
-    order = np.argsort(values, kind="stable")
-    reached = np.cumsum(weight[order])
-    at = min(int(np.searchsorted(reached, share * reached[-1] * (1 - 1e-12))), len(values) - 1)
-    return float((values[order[at]] + values[order[min(at + 1, len(values) - 1)]]) / 2)
-
-
 def text_features(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the array ``features`` (see ``FEATURES``) of every row of ``docs``."""
+    """``doc_id``, ``text_hash`` and the array ``features`` (see ``FEATURES``) of every row of ``docs``."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(_feature_batches, f"doc_id {id_type}, features array<double>")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
+    return rows.mapInArrow(_feature_batches, f"doc_id {id_type}, text_hash bigint, features array<double>")
 
 
 def _feature_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         features = [features_of(text.as_py()) for text in batch.column("text")]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(features, pa.list_(pa.float64()))], names=["doc_id", "features"]
+            [batch.column("doc_id"), batch.column("text_hash"), pa.array(features, pa.list_(pa.float64()))],
+            names=["doc_id", "text_hash", "features"],
         )
 
 

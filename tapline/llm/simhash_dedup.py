@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapline.llm.common import saved, word_blocks
+from tapline.llm.common import matching_rows, saved, word_blocks
 from tapline.llm.components import connected_components
 from tapline.sources.tables import read_table
 
@@ -52,53 +52,60 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS)
     stay and share a class.  A null ``doc_id`` stays null; its class is named by the other
     members, and null when none has an id.  Columns other than ``doc_id`` and ``text`` are ignored.
     """
+    return _classified(docs, shingle_words).select(
+        "doc_id",
+        F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
+        F.col("first.doc_id").alias("component_id"),
+    )
+
+
+def _classified(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``doc_id``, ``text_hash`` and ``print`` of every row, and the ``first`` row of its class.
+
+    The first row is the one with the smallest id and then the smallest hash; rows without an id come last.
+    """
     prints = saved(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("smallest"))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    distinct = prints.groupBy("print").agg(F.min(row).alias("smallest"))
     roots = connected_components(linked_fingerprints(distinct.select("print")))
     named = distinct.join(roots, F.col("print") == F.col("node"), "left").select(
         "print", "smallest", F.coalesce("root", "print").alias("root")
     )
-    classes = named.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    members = saved(named.join(classes, "root").select("print", "component_id"), "classes")
-    return prints.join(members, "print").select(
-        "doc_id",
-        F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
-        "component_id",
-    )
+    classes = named.groupBy("root").agg(F.min("smallest").alias("first"))
+    members = saved(named.join(classes, "root").select("print", "first"), "classes")
+    return prints.join(members, "print")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` with one document of each near-duplicate class: the one with the smallest id.
+    """``docs`` with one row of each near-duplicate class, the one with the smallest id; columns are unchanged.
 
-    Of rows that repeat a ``doc_id``, one stays.  Rows without a ``doc_id`` cannot be named as a
-    duplicate and stay.  Columns are unchanged.
+    Rows are told apart by id and text, so one that merely shares its id with another is judged by its own text.
+    Of rows that repeat both, one stays.  Rows without an id stay only if no row of their class has one.
     """
-    classes = near_duplicate_classes(docs.select("doc_id", "text"), shingle_words)
-    ids = classes.where("doc_id is not null").groupBy(F.col("doc_id").alias("id")).agg(
-        F.max(F.col("doc_id") == F.col("component_id")).alias("kept"), F.count("*").alias("rows")
-    )
-    ids = saved(ids.where("not kept or rows > 1"), "duplicates")
-    same_id = F.col("doc_id") == F.col("id")
-    single = docs.join(ids, same_id, "left_anti")
-    repeated = ids.where("kept")
+    rows = _classified(docs.select("doc_id", "text"), shingle_words)
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    keys = rows.groupBy("doc_id", "text_hash").agg(F.max(is_first).alias("kept"), F.count("*").alias("rows"))
+    keys = saved(keys.where("not kept or rows > 1"), "duplicates")
+    single = matching_rows(docs, keys, "left_anti")
+    repeated = keys.where("kept")
     if repeated.isEmpty():
         return single
-    return single.unionByName(docs.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id"]))
+    return single.unionByName(matching_rows(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and the SimHash ``print`` of every row of ``docs``, as a signed 64-bit number."""
+    """``doc_id``, ``text_hash`` and the SimHash ``print`` (as a signed 64-bit number) of every row of ``docs``."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(partial(_print_batches, width=shingle_words), f"doc_id {id_type}, print bigint")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
+    return rows.mapInArrow(partial(_print_batches, width=shingle_words), f"doc_id {id_type}, text_hash bigint, print bigint")
 
 
 def _print_batches(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         prints = [fingerprint(text.as_py(), width) for text in batch.column("text")]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(np.array(prints, np.uint64).view(np.int64))],
-            names=["doc_id", "print"],
+            [batch.column("doc_id"), batch.column("text_hash"), pa.array(np.array(prints, np.uint64).view(np.int64))],
+            names=["doc_id", "text_hash", "print"],
         )
 
 
