@@ -3,7 +3,10 @@
 Each stage takes (spark, docs, tables folder) and returns the rows that go on; ``run`` writes each
 stage's result to the shared checkpoint folder and reads it back for the next one, so a lost
 executor never costs more than the stage at hand.  All stages but the last keep the columns of
-``documents``.
+``documents``, whatever further ones there are.
+
+Rows are judged one by one, by id and text: rows that share an id but not a text are told apart, and a null id
+is as good as any other.  Null and empty texts are texts without words.  An empty table stays empty.
 """
 
 from __future__ import annotations
