@@ -11,13 +11,14 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.llm.common import matching_rows, saved, word_blocks
+from tapline.llm.common import saved, word_blocks
 from tapline.sources.tables import read_table
 
 #: Labelled documents of each class that the weights are fitted on, about.
@@ -77,27 +78,36 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     quality, or without a document, teach nothing; without labels of both classes every score is
     0.5.  Repeated rows each get a row.
     """
-    return _scored(docs, labels).drop("text_hash")
-
-
-def _scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    measured = saved(text_features(docs).withColumn("held_out", held_out("doc_id")), "quality-features")
-    model = fit_ranking(
-        measured.where("not held_out").join(labels.select("doc_id", "quality"), "doc_id").select("doc_id", "features", "quality")
-    )
+    measured, model = _learned(docs, labels)
     score = model.score("features") if model else F.lit(0.5)
-    return measured.select("doc_id", "text_hash", "held_out", score.alias("score")).withColumn(
+    return measured.select("doc_id", "held_out", score.alias("score")).withColumn(
         "predicted", (F.col("score") >= CUTOFF).cast("int")
     )
 
 
+def _learned(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, QualityModel | None]:
+    """The features of every row of ``docs``, and the model that its labelled rows teach."""
+    measured = saved(text_features(docs).withColumn("held_out", held_out("doc_id")), "quality-features")
+    labelled = measured.where("not held_out").join(labels.select("doc_id", "quality"), "doc_id")
+    return measured, fit_ranking(labelled.select("doc_id", "features", "quality"))
+
+
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows predicted to be of poor quality; columns are unchanged.
 
-    Each row is judged by its own text, also where ids are null or repeated.
+    Each row is judged by its own text, also where ids are null or repeated.  Its features are measured again where the
+    row lies, which takes less than joining all texts with the verdicts.
     """
-    poor = _scored(docs.select("doc_id", "text"), labels).where("predicted = 0").select("doc_id", "text_hash").distinct()
-    return matching_rows(docs, saved(poor, "poor-documents"), "left_anti")
+    _, model = _learned(docs.select("doc_id", "text"), labels)
+    return docs.mapInArrow(partial(_good_batches, model=model), docs.schema) if model else docs
+
+
+def _good_batches(batches: Iterable[pa.RecordBatch], model: QualityModel) -> Iterator[pa.RecordBatch]:
+    factors = np.array(model.weights) / np.array(model.scale)
+    for batch in batches:
+        texts = (text.as_py() for text in batch.column("text"))
+        features = np.array([features_of(text and text.encode()) for text in texts]).reshape(-1, len(FEATURES))
+        yield batch.filter(pa.array((features - np.array(model.mean)) @ factors >= model.threshold))
 
 
 def held_out(doc_id: str) -> Column:
@@ -133,7 +143,8 @@ def fit_ranking(labelled: DataFrame) -> QualityModel | None:
     weights = _fit_logistic(difference)
     model = QualityModel(tuple(map(float, mean)), tuple(map(float, scale)), tuple(map(float, weights)), 0.0)
     totals = saved(labelled.where("quality in (0, 1)").select(model.total("features").alias("value")), "labelled-scores")
-    return replace(model, threshold=gap_after(totals, counts[0]))
+    # Just below it, so that rounding does not part equal texts whose score is the quantile itself.
+    return replace(model, threshold=gap_after(totals, counts[0]) - 1e-9)
 
 
 def gap_after(values: DataFrame, place: int) -> float:
@@ -177,18 +188,17 @@ def _fit_logistic(difference: np.ndarray, ridge: float = 1e-3, steps: int = 30)
 
 
 def text_features(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash`` and the array ``features`` (see ``FEATURES``) of every row of ``docs``."""
+    """``doc_id`` and the array ``features`` (see ``FEATURES``) of every row of ``docs``."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(_feature_batches, f"doc_id {id_type}, text_hash bigint, features array<double>")
+    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    return rows.mapInArrow(_feature_batches, f"doc_id {id_type}, features array<double>")
 
 
 def _feature_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         features = [features_of(text.as_py()) for text in batch.column("text")]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text_hash"), pa.array(features, pa.list_(pa.float64()))],
-            names=["doc_id", "text_hash", "features"],
+            [batch.column("doc_id"), pa.array(features, pa.list_(pa.float64()))], names=["doc_id", "features"]
         )
 
 
