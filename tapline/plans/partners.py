@@ -22,6 +22,7 @@ from tapline.operators.validation import split_valid
 from tapline.plans.insights import file_fingerprints, partner_of
 from tapline.schema import REVIEW_FIELDS
 from tapline.session import fresh_dir
+from tapline.sources.batches import BROADCAST_MAX_KEYS
 from tapline.sources.lines import data_lines
 from tapline.sources.publish import publish
 from tapline.sources.tables import read_review_lines, read_table
@@ -86,14 +87,18 @@ def score_levels(exports: DataFrame, partner_lines: DataFrame) -> DataFrame:
 def distinct_files(data: DataFrame) -> DataFrame:
     """The data lines of ``data`` without files that hold the same lines as another one, in any order.
 
-    Of such files the one that arrived first stays.  Only the few repeated files' names are joined
-    with the lines.
+    Of such files the one that arrived first stays.  Only the names of repeated files are joined with the lines, as a
+    broadcast unless there are more than ``BROADCAST_MAX_KEYS``, so that lines do not shuffle by file.
     """
     key = ["data_lines", "fp_xor", "fp_sum"]
     prints = file_fingerprints(data)
     first = prints.groupBy(*key).agg(F.min(F.struct("arrived_at", "file_name")).alias("first"), F.count("*").alias("files"))
     again = prints.join(first.where("files > 1"), key).where(F.col("file_name") != F.col("first.file_name"))
-    return data.join(again.select("file_name"), "file_name", "left_anti")
+    names = again.select("file_name")
+    few = names.limit(BROADCAST_MAX_KEYS + 1).collect()
+    if len(few) <= BROADCAST_MAX_KEYS:
+        names = F.broadcast(data.sparkSession.createDataFrame(few, names.schema))
+    return data.join(names, "file_name", "left_anti")
 
 
 def rate_all_files(spark: SparkSession, sources: dict[str, DataFrame], output_location: str) -> str:
