@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -62,9 +63,13 @@ def start_text_landing(
     def take_in(batch: DataFrame, epoch_id: int) -> None:
         paths = [literal_path(row.path) for row in batch.collect()]
         if paths:
-            lines = read_text_lines(batch.sparkSession, paths)
-            load_upload_files(batch.sparkSession, lines, reviews, strip_cr=strip_cr)
-            merge_new_files(batch.sparkSession, lines, totals, valid_only=True, strip_cr=strip_cr)
+            # Loading and merging go over the lines many times; the text is read and numbered only once.
+            lines = read_text_lines(batch.sparkSession, paths).persist(StorageLevel.DISK_ONLY)
+            try:
+                load_upload_files(batch.sparkSession, lines, reviews, strip_cr=strip_cr)
+                merge_new_files(batch.sparkSession, lines, totals, valid_only=True, strip_cr=strip_cr)
+            finally:
+                lines.unpersist()
 
     writer = landed_paths(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(take_in)
     writer = writer.option("checkpointLocation", checkpoint_dir)
