@@ -1,8 +1,9 @@
 """Secrets in texts: known forms by pattern, and unknown random strings by Markov models.
 
-Two first-order character models are trained: one on random strings, one on ordinary words.  A long
-run of token characters is taken for a secret if it is likelier under the first, by its log-likelihood
-ratio per character.  Everything runs as Spark expressions.
+First-order character models are trained on random strings, of all token characters and of digits, and on
+ordinary identifiers.  A long run of token characters is taken for a secret if it is likelier under one of
+the first, by its log-likelihood ratio per character.  UUIDs name things and are public as a rule, so
+they are never taken for random strings.  Everything runs as Spark expressions.
 """
 
 from __future__ import annotations
@@ -37,7 +38,8 @@ _LONG_RUN = rf"(?<!{_TOKEN}){_TOKEN}{{20}}"
 _KNOWN = r"AKIA[A-Z0-9]{16}|[0-9a-f]{24}|" + _ASSIGN
 #: What may be a secret, from which no ordinary words are learned.
 _CANDIDATE = rf"{_ASSIGN}|{_TOKEN}{{20,}}"
-_WORD = r"(?<![a-z0-9])[a-z]{4,19}(?![a-z0-9])"
+_WORD = r"(?<![a-z0-9])[a-z][a-z0-9]{3,18}(?![a-z0-9])"
+_UUID = r"(?i)(?<![0-9a-f])[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-f])"
 
 #: Characters of token runs; position 0 stands for any other.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_.=-"
@@ -55,13 +57,19 @@ _CHUNK = 512
 
 @dataclass(frozen=True)
 class StringModel:
-    """Log-likelihood ratio (random over ordinary) of each pair of characters, row by row."""
+    """Log-likelihood ratios (random over ordinary) of each pair of characters, row by row.
 
-    ratios: tuple[float, ...]
+    There is one table for each sort of random string.
+    """
+
+    tables: tuple[tuple[float, ...], ...]
 
     def ratio(self, value: Column) -> Column:
-        """Log-likelihood ratio of ``value`` per character."""
-        table = F.split(F.lit(",".join(f"{x:.4f}" for x in self.ratios)), ",").cast("array<double>")
+        """Log-likelihood ratio of ``value`` per character, for the sort of random string that fits best."""
+        return F.greatest(*(self._ratio(value, ratios) for ratios in self.tables))
+
+    def _ratio(self, value: Column, ratios: tuple[float, ...]) -> Column:
+        table = F.split(F.lit(",".join(f"{x:.4f}" for x in ratios)), ",").cast("array<double>")
         pairs = F.transform(
             F.sequence(F.lit(1), F.length(value) - 1),
             lambda i: F.get(table, _code(F.substring(value, i, 1)) * _WIDTH + _code(F.substring(value, i + 1, 1))),
@@ -199,7 +207,10 @@ def _is_secret(value: Column, kind: str, model: StringModel) -> Column:
     long_enough = F.length(value) >= KINDS[kind][2]
     if kind != "random":
         return long_enough
-    return F.when(long_enough & ~value.rlike(_KNOWN), model.ratio(value) >= MIN_RATIO).otherwise(False)
+    # The array binds what is left without UUIDs to a name, so that it is not worked out again for each character.
+    rest = F.array(F.regexp_replace(value, _UUID, ""))
+    judged = F.exists(rest, lambda text: F.when(F.length(text) >= KINDS[kind][2], model.ratio(text) >= MIN_RATIO).otherwise(False))
+    return F.when(long_enough & ~value.rlike(_KNOWN), judged).otherwise(False)
 
 
 def _listed(kinds: tuple[str, ...]) -> Column:
@@ -215,7 +226,7 @@ def _ranked(kind: str, rank: int) -> Column:
 
 
 def ordinary_words(docs: DataFrame) -> DataFrame:
-    """``word``: the different words of all texts, and those of licences, in lower case.
+    """``word``: the different words and identifiers of all texts, and those of licences, in lower case.
 
     Each counts once, however many copies a text has.  Assigned values and runs that are long enough for a
     random string are left out, so that no secret is learned as ordinary.  The words of licences make sure
@@ -229,25 +240,34 @@ def ordinary_words(docs: DataFrame) -> DataFrame:
 
 
 def learn_strings(words: DataFrame) -> StringModel:
-    """Train one model on ``word`` and one on ``RANDOM_STRINGS`` digests in Base64.
+    """Train one model on ``word``, and two on ``RANDOM_STRINGS`` digests in Base64 and on the digits of these digests.
 
-    Words count in lower case, in capitals and capitalised.  Only the counts of character pairs reach the
-    driver, at most one for each pair and model.
+    Words count in lower case, in capitals and capitalised.  Numbers in identifiers are short, so the end of a word
+    counts as what follows its last digit.  Only the counts of character pairs reach the driver, at most one for
+    each pair and model.
     """
-    digest = F.base64(F.unhex(F.sha2(F.col("id").cast("string").cast("binary"), 256)))
-    digests = words.sparkSession.range(RANDOM_STRINGS).select(F.lit(True).alias("is_random"), digest.alias("value"))
-    strings = words.select(F.lit(False).alias("is_random"), F.col("word").alias("value")).unionByName(digests)
+    digest = F.sha2(F.col("id").cast("string").cast("binary"), 256)
+    sorts = F.array(
+        F.struct(F.lit("any").alias("sort"), F.base64(F.unhex(digest)).alias("value")),
+        F.struct(F.lit("digits").alias("sort"), F.regexp_replace(digest, "[a-f]", "").alias("value")),
+    )
+    ordinary = words.select(F.lit("ordinary").alias("sort"), F.regexp_replace("word", "(?<=[0-9])$", " ").alias("value"))
+    strings = ordinary.unionByName(words.sparkSession.range(RANDOM_STRINGS).select(F.inline(sorts)))
     pairs = F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substring(F.col("value"), i, F.lit(2)))
-    pairs = strings.where("length(value) > 1").select("is_random", F.explode_outer(pairs).alias("pair"))
-    counts = {False: [0] * _WIDTH**2, True: [0] * _WIDTH**2}
-    for is_random, pair, n in pairs.groupBy("is_random", "pair").count().collect():
-        for first, second in [pair] if is_random else [pair, pair.upper(), pair.capitalize()]:
-            counts[is_random][(ALPHABET.index(first) + 1) * _WIDTH + ALPHABET.index(second) + 1] += n
-    random, ordinary = _log_chances(counts[True]), _log_chances(counts[False])
+    pairs = strings.where("length(value) > 1").select("sort", F.explode_outer(pairs).alias("pair"))
+    counts = {sort: [0] * _WIDTH**2 for sort in ("ordinary", "any", "digits")}
+    for sort, pair, n in pairs.groupBy("sort", "pair").count().collect():
+        for first, second in [pair, pair.upper(), pair.capitalize()] if sort == "ordinary" else [pair]:
+            counts[sort][(ALPHABET.find(first) + 1) * _WIDTH + ALPHABET.find(second) + 1] += n
+    usual = _log_chances(counts["ordinary"])
+    return StringModel(tuple(_ratios(_log_chances(counts[sort]), usual) for sort in ("any", "digits")))
+
+
+def _ratios(random: list[float], ordinary: list[float]) -> tuple[float, ...]:
     ratios = [r - o for r, o in zip(random, ordinary)]
     # A character that follows itself, as in ruled lines, is no sign of a random string.
     ratios[:: _WIDTH + 1] = [min(ratio, 0.0) for ratio in ratios[:: _WIDTH + 1]]
-    return StringModel(tuple(ratios))
+    return tuple(ratios)
 
 
 def _log_chances(counts: list[int]) -> list[float]:
