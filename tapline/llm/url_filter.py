@@ -30,6 +30,8 @@ UNWANTED_WORDS = (
     "ads", "bet", "bets", "casino", "escort", "jackpot", "pills", "poker", "porn", "sex", "slots", "spam",
     "tracker", "viagra", "warez", "xxx",
 )
+#: Different ones of these words from which a page's content marks its address as unwanted.
+UNWANTED_IN_CONTENT = 3
 #: Stored weights are multiples of one part in so many.
 WEIGHT_PARTS = 1 << 32
 
@@ -49,11 +51,14 @@ def url_verdicts(pages: DataFrame, rules: Mapping[str, str] = RULES) -> DataFram
     fragment; both are empty for null addresses and those without ``://``.  A rule fits its host and all
     hosts under it if the path starts with the rule's; the longest fitting rule decides and is named.  The
     others are judged by the classifier, which allows addresses without words.  It learns from all
-    addresses, those with one of ``UNWANTED_WORDS`` in the host being unwanted; if there are none, or no
-    others, it blocks nothing.  Repeated rows and null ids each get a row.
+    addresses.  Those with one of ``UNWANTED_WORDS`` in the host are unwanted, and so are those whose page, the
+    column ``html`` if there is one, holds ``UNWANTED_IN_CONTENT`` different ones.  So it also knows hosts whose
+    name says nothing to the list.  If there are none, or no others, it blocks nothing.  Repeated rows and
+    null ids each get a row.
     """
     part = lambda group: F.coalesce(F.regexp_extract("url", r"(?s)^.*?://([^/?#]*)([^?#]*)", group), F.lit(""))
-    parsed = pages.select("page_id", F.translate(part(1), _UPPER, _LOWER).alias("host"), part(2).alias("path"))
+    told = unwanted_content(F.col("html")) if "html" in pages.columns else F.lit(False)
+    parsed = pages.select("page_id", F.translate(part(1), _UPPER, _LOWER).alias("host"), part(2).alias("path"), told.alias("told"))
     segmented = saved(parsed.withColumn("words", _segmenter(count_words(parsed))("host", "path")), "url-words")
     weights, prior = learn_words(segmented)
 
@@ -72,6 +77,13 @@ def url_verdicts(pages: DataFrame, rules: Mapping[str, str] = RULES) -> DataFram
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"))
 
 
+def unwanted_content(html: Column) -> Column:
+    """Whether a page holds enough different ones of ``UNWANTED_WORDS``; false for null."""
+    pattern = rf"(?i)\b(?:{'|'.join(UNWANTED_WORDS)})\b"
+    found = F.array_distinct(F.transform(F.regexp_extract_all(html, F.lit(pattern), F.lit(0)), F.lower))
+    return F.coalesce(F.size(found) >= UNWANTED_IN_CONTENT, F.lit(False))
+
+
 def _longest_rule(rules: Mapping[str, str]) -> Column:
     """The longest rule that fits ``host`` and ``path``; null if none does."""
     fitting = []
@@ -162,8 +174,8 @@ def segment(name: str, costs: Mapping[str, float]) -> list[str]:
 
 def learn_words(segmented: DataFrame) -> tuple[SortedArrays, float]:
     """Log-odds of unwanted over other addresses for each word, by its hash, and before any word."""
-    unwanted = F.arrays_overlap("words", F.array(*map(F.lit, UNWANTED_WORDS)))
-    rows = segmented.select("words", F.coalesce(unwanted, F.lit(False)).cast("long").alias("unwanted"))
+    named = F.coalesce(F.arrays_overlap("words", F.array(*map(F.lit, UNWANTED_WORDS))), F.lit(False))
+    rows = segmented.select("words", (named | F.col("told")).cast("long").alias("unwanted"))
     bad, every = rows.agg(F.coalesce(F.sum("unwanted"), F.lit(0)), F.count("*")).first()
     if not 0 < bad < every:
         return SortedArrays((), (), ()), -1.0
