@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import fcntl
+import hashlib
 import os
-import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
 from tapline.session import fresh_dir
@@ -21,7 +24,7 @@ from tapline.session import fresh_dir
 class SortedArrays:
     """Where the files of one table lie, with the first key and the number of rows of each, in ascending order.
 
-    Each file holds its keys and then their values, as 64-bit integers.
+    Keys and values lie in a file each, as 64-bit integers; ``files`` has their common name.
     """
 
     firsts: tuple[int, ...]
@@ -39,11 +42,11 @@ class SortedArrays:
         offset = 0
         for file, rows, start, end in zip(self.files, self.rows, edges, edges[1:]):
             if start < end:
-                table = mapped(file)
-                at = np.minimum(np.searchsorted(table[0], keys[start:end]), rows - 1)
-                known = table[0][at] == keys[start:end]
+                stored, counts = mapped(file + ".keys"), mapped(file + ".values")
+                at = np.minimum(np.searchsorted(stored, keys[start:end]), rows - 1)
+                known = stored[at] == keys[start:end]
                 places[start:end] = np.where(known, offset + at, -1)
-                values[start:end] = np.where(known, table[1][at], 0)
+                values[start:end] = np.where(known, counts[at], 0)
             offset += rows
         return places, values
 
@@ -51,22 +54,25 @@ class SortedArrays:
 def write_sorted_arrays(table: DataFrame, label: str) -> SortedArrays:
     """Write ``table`` (a unique bigint ``key`` and a bigint ``value``) to the shared checkpoint folder.
 
-    Every task writes the file of its key range; only the ranges reach the driver, one for each file.  A
-    task that runs twice writes two files, of which the one that its successful run reports is used.
+    Every task writes the files of its key range, batch by batch; only the ranges reach the driver, one for each
+    task.  A task that runs twice writes twice, and what its successful run reports is used.
     """
     folder = fresh_dir(table.sparkSession, label)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [batch for batch in batches if batch.num_rows]
-        if parts:
-            keys, values = (np.concatenate([part.column(name).to_numpy() for part in parts]) for name in ("key", "value"))
-            store, path = fs.FileSystem.from_uri(f"{_uri(folder)}/{uuid.uuid4().hex}")
-            store.create_dir(os.path.dirname(path))
-            with store.open_output_stream(path) as out:
-                out.write(keys.tobytes())
-                out.write(values.tobytes())
-            file = f"{_uri(folder)}/{os.path.basename(path)}"
-            yield pa.RecordBatch.from_pydict({"first": [int(keys[0])], "file": [file], "rows": [len(keys)]})
+        filled = (batch for batch in batches if batch.num_rows)
+        if (batch := next(filled, None)) is None:
+            return
+        first, rows = batch.column("key")[0].as_py(), 0
+        file = f"{_uri(folder)}/{uuid.uuid4().hex}"
+        store, path = fs.FileSystem.from_uri(file)
+        store.create_dir(os.path.dirname(path))
+        with store.open_output_stream(path + ".keys") as keys, store.open_output_stream(path + ".values") as values:
+            for batch in chain([batch], filled):
+                keys.write(batch.column("key").to_numpy().tobytes())
+                values.write(batch.column("value").to_numpy().tobytes())
+                rows += batch.num_rows
+        yield pa.RecordBatch.from_pydict({"first": [first], "file": [file], "rows": [rows]})
 
     ranges = table.select("key", "value").repartitionByRange("key").sortWithinPartitions("key")
     written = sorted(tuple(row) for row in ranges.mapInArrow(write, "first bigint, file string, rows bigint").collect())
@@ -80,10 +86,18 @@ def _uri(folder: str) -> str:
 
 @lru_cache(maxsize=None)
 def mapped(file: str) -> np.ndarray:
-    """The keys and values of a file, memory-mapped; files of remote stores are copied once by each worker."""
+    """The integers of a file, memory-mapped; files of remote stores are copied once for each executor."""
     store, path = fs.FileSystem.from_uri(file)
     if not isinstance(store, fs.LocalFileSystem):
-        with tempfile.NamedTemporaryFile() as copy:
-            fs.copy_files(path, copy.name, source_filesystem=store, destination_filesystem=fs.LocalFileSystem())
-            return np.memmap(copy.name, np.int64, "r").reshape(2, -1)  # stays mapped after the name is gone
-    return np.memmap(path, np.int64, "r").reshape(2, -1)
+        path = _local_copy(store, path, os.path.join(SparkFiles.getRootDirectory(), hashlib.sha256(file.encode()).hexdigest()))
+    return np.memmap(path, np.int64, "r")
+
+
+def _local_copy(store: fs.FileSystem, path: str, copy: str) -> str:
+    """Copy a file to ``copy`` unless another worker has; the folder is the executor's own, which Spark removes with it."""
+    with open(copy + ".lock", "w") as lock:
+        fcntl.flock(lock, fcntl.LOCK_EX)
+        if not os.path.exists(copy):
+            fs.copy_files(path, copy + ".part", source_filesystem=store, destination_filesystem=fs.LocalFileSystem())
+            os.replace(copy + ".part", copy)
+    return copy
