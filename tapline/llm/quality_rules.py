@@ -9,6 +9,8 @@ Everything runs as Spark expressions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,10 +109,13 @@ def _at_most(rejected: Column, total: Column, share: float) -> Column:
     """Chance of at most ``rejected`` successes in ``total`` draws with chance ``share`` each.
 
     The binomial terms are summed relative to the last one, which is taken as a logarithm, so none
-    underflows.  From the mean upwards the chance is too large to prove anything and given as 1.
+    underflows.  Terms over ten standard deviations below the last one are too small to change the sum and are
+    left out, so the work grows with the root of ``total``.  From the mean upwards the chance is too large to
+    prove anything and given as 1.
     """
-    upto = F.when(rejected > 0, F.sequence(F.lit(1).cast("bigint"), rejected)).otherwise(F.array().cast("array<bigint>"))
-    choose = F.aggregate(upto, F.lit(0.0), lambda log, i: log + F.log((total - rejected + i) / i))
+    first = F.greatest(F.lit(1).cast("bigint"), rejected - F.ceil(5 * F.sqrt(total)) - 50)
+    upto = F.when(rejected > 0, F.sequence(first, rejected)).otherwise(F.array().cast("array<bigint>"))
+    choose = _log_factorial(total) - _log_factorial(rejected) - _log_factorial(total - rejected)
     last = choose + rejected * F.log(F.lit(share)) + (total - rejected) * F.log(F.lit(1 - share))
     terms = F.aggregate(
         F.reverse(upto),
@@ -120,6 +125,13 @@ def _at_most(rejected: Column, total: Column, share: float) -> Column:
     return F.when(rejected < total * share, F.exp(last) * terms["sum"]).otherwise(1.0)
 
 
+def _log_factorial(n: Column) -> Column:
+    """Natural logarithm of n!, by Stirling's series at n + 10, where it is exact to about ten digits."""
+    x = n + F.lit(10.0)
+    series = x * F.log(x) - x + F.log(x * 2 * math.pi) / 2 + 1 / (12 * x) - 1 / (360 * x * x * x)
+    return series - sum((F.log(n + F.lit(float(i))) for i in range(2, 11)), F.log(n + F.lit(1.0)))
+
+
 def _next_term(at: Column, term: Column) -> Column:
     return F.struct(term.alias("term"), (at["sum"] + term).alias("sum"))
 

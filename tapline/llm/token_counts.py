@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import ChainMap
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -19,8 +20,9 @@ TOKEN_LIMIT = 512
 
 #: Text that one call of the tokenizer encodes, in characters.
 BATCH_CHARS = 1 << 20
-#: Parts whose count a worker remembers, at most.
+#: Parts whose count a worker remembers, at most, and the longest of them in characters.
 REMEMBERED = 1_000_000
+REMEMBERED_CHARS = 64
 
 #: White space to the tokenizer's split pattern; Python's own class also has four separators.
 _SPACE = r"[^\S\x1c-\x1f]"
@@ -99,9 +101,12 @@ class TokenCounter:
             self.known.clear()
         new = list(set().union(*(parts for _, parts in waiting)).difference(self.known))
         encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, map(len, encoded)))
+        found = dict(zip(new, map(len, encoded)))
+        long = {part: found.pop(part) for part in new if len(part) > REMEMBERED_CHARS}
+        self.known.update(found)
+        count_of = ChainMap(long, self.known).__getitem__ if long else self.known.__getitem__
         for owner, parts in waiting:
-            totals[owner] += sum(map(self.known.__getitem__, parts))
+            totals[owner] += sum(map(count_of, parts))
 
 
 _CUT = re.compile(rf"(?<=[^\s\x1c-\x1f]){_SPACE}")
