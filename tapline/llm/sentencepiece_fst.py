@@ -1,19 +1,24 @@
-"""SentencePiece encoding and decoding as a shortest path through a finite-state transducer.
-
-The vocabulary is compiled once per worker into a transducer with three parts: the normaliser (white
-space to ``▁`` and a leading ``▁``), the pieces as a trie, and a byte loop for characters without a
-piece.  Composing it with an input gives a lattice whose states are (position, last piece).  A
-transition between two pieces weighs nothing if merging their characters by piece score gives back
-exactly these two pieces, and infinity if not.  So the shortest path in the tropical semiring is
-the segmentation that SentencePiece's own byte-pair merging finds, with the same ids.
+"""SentencePiece encoding and decoding as a shortest path through a weighted finite-state transducer.
+
+A model file is compiled once per worker into a transducer of three parts: the normaliser's rewriting rules, the
+pieces as a trie, and a byte loop for characters without a piece.  Composing it with an input gives a lattice
+whose states are positions and whose arcs are pieces.  The model's kind says what an arc weighs:
+
+* unigram models: the piece's negative log probability;
+* byte-pair models: nothing if merging the characters of the piece and the one before it by score gives back exactly
+  these two, and infinity if not.
+
+The shortest path in the tropical semiring is then what SentencePiece itself finds for either kind, with the same ids.
 """
 
 from __future__ import annotations
 
+import heapq
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +32,10 @@ SPACE = "▁"
 #: Encoded words, and pairs of pieces, that a worker remembers at most.
 REMEMBERED = 600_000
 
+#: What an unknown character costs a unigram model beyond its least likely piece, and how it is decoded.
+UNKNOWN_PENALTY = 10.0
+UNKNOWN_TEXT = " ⁇ "
+
 
 def encoded_documents(spark: SparkSession, tables: str, model_path: str | None = None) -> DataFrame:
     """Every row of ``documents`` as piece ids, and whether decoding them gives the text back."""
@@ -44,8 +53,8 @@ def encode_and_decode(docs: DataFrame, model_path: str) -> DataFrame:
 
     ``piece_ids`` are the ids of the whole text without begin or end marks, as SentencePiece gives
     them for the model at ``model_path``, a path that every worker can read.  ``lossless`` tells
-    whether decoding the ids gives the text back; it is false only for texts that hold ``▁`` itself,
-    which decodes as a space.  Null and empty texts have no ids and are lossless.  Repeated rows and
+    whether decoding the ids gives the text back; it is false for texts that the normaliser changes and for
+    those that hold ``▁`` itself, which decodes as a space.  Null and empty texts have no ids and are lossless.  Repeated rows and
     null ids each get a row.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -73,50 +82,102 @@ def compiled(model_path: str) -> Transducer:
     return Transducer(model_path)
 
 
+class Normaliser:
+    """Rewrites a text as a model asks for: longest rule first, then white space as ``▁``."""
+
+    def __init__(self, rules: Mapping[str, str], leading_space: bool, single_spaces: bool):
+        self.rules, self.leading_space, self.single_spaces = rules, leading_space, single_spaces
+        self.longest: dict[str, int] = {}
+        for found in rules:
+            self.longest[found[0]] = max(len(found), self.longest.get(found[0], 0))
+
+    def __call__(self, text: str) -> str:
+        if self.rules and not self.longest.keys().isdisjoint(text):
+            text = "".join(self._rewritten(text))
+        if self.single_spaces:
+            text = re.sub("  +", " ", text.strip(" "))
+        if not text:
+            return ""
+        text = (SPACE if self.leading_space else "") + text.replace(" ", SPACE)
+        return text.rstrip(SPACE) if self.single_spaces else text
+
+    def _rewritten(self, text: str) -> Iterator[str]:
+        at = 0
+        while at < len(text):
+            for size in range(self.longest.get(text[at], 0), 0, -1):
+                found = self.rules.get(text[at : at + size])
+                if found is not None and at + size <= len(text):
+                    yield found
+                    break
+            else:
+                size = 1
+                yield text[at]
+            at += size
+
+
 class Transducer:
     """Encodes texts to piece ids and decodes ids to text."""
 
     def __init__(self, model_path: str):
         import sentencepiece
+        from sentencepiece import sentencepiece_model_pb2
 
-        model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-        if model.normalize(" a  ﬁ\n") not in (f"{SPACE}{SPACE}a{SPACE}{SPACE}ﬁ\n",):
-            raise ValueError("only models that keep characters and white space as they are can be compiled")
-        self.pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-        self.byte_ids = {int(self.pieces[i][3:5], 16): i for i in range(len(self.pieces)) if model.is_byte(i)}
+        with open(model_path, "rb") as file:
+            model = sentencepiece_model_pb2.ModelProto.FromString(file.read())
+        spec, kind = model.normalizer_spec, model.trainer_spec
+        if kind.model_type not in (kind.UNIGRAM, kind.BPE):
+            raise ValueError("only unigram and byte-pair models can be compiled")
+        if kind.treat_whitespace_as_suffix or not spec.escape_whitespaces:
+            raise ValueError("only models that mark white space before a word can be compiled")
+        rules = sentencepiece.SentencePieceNormalizer(model_file=model_path).decompile() if spec.precompiled_charsmap else ()
+        self.normalise = Normaliser(dict(rules), spec.add_dummy_prefix, spec.remove_extra_whitespaces)
+
+        self.pieces = [piece.piece for piece in model.pieces]
+        of_type = lambda wanted: [i for i, piece in enumerate(model.pieces) if piece.type == wanted]
+        types = sentencepiece_model_pb2.ModelProto.SentencePiece
+        if of_type(types.USER_DEFINED):
+            raise ValueError("models with pieces that users defined can't be compiled")
+        self.unknown_id = of_type(types.UNKNOWN)[0]
+        self.byte_ids = {int(self.pieces[i][3:5], 16): i for i in of_type(types.BYTE)} if kind.byte_fallback else {}
         self.byte_values = {i: value for value, i in self.byte_ids.items()}
-        special = lambda i: model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i)
-        self.ids = {piece: i for i, piece in enumerate(self.pieces) if not special(i)}
-        self.scores = {piece: model.get_score(i) for piece, i in self.ids.items()}
+        self.silent = set(of_type(types.CONTROL))
+        self.ids = {self.pieces[i]: i for i in of_type(types.NORMAL)}
+        self.scores = {piece: model.pieces[i].score for piece, i in self.ids.items()}
+        if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
+            raise ValueError("only models whose pieces do not cross white space can be compiled")
         self.longest = max(map(len, self.ids))
+        self.merges = kind.model_type == kind.BPE
+        if not self.merges and max(self.scores.values()) > 0:
+            raise ValueError("the scores of a unigram model must be log probabilities")
+        #: Weights of arcs; those of byte-pair models are zero where they are not infinite.
+        self.weights = {} if self.merges else {piece: -score for piece, score in self.scores.items()}
+        self.unknown_weight = 0.0 if self.merges else UNKNOWN_PENALTY - min(self.scores.values())
         self.trie: dict = {}
         for piece in self.ids:
-            if self._merged(piece) != [piece]:
+            if self.merges and self._merged(piece) != [piece]:
                 continue  # merging never forms it
             node = self.trie
             for character in piece:
                 node = node.setdefault(character, {})
             node[""] = piece
-        if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
-            raise ValueError("only models whose pieces do not cross white space can be compiled")
         self.words: dict[str, list[int]] = {}
         self.follows: dict[tuple[str, str], bool] = {}
 
     def encode(self, text: str) -> list[int]:
         """Ids of the shortest path for ``text``; words are independent as no piece crosses a space."""
-        if not text:
-            return []
         ids: list[int] = []
         known = self.words
-        for word in _WORD.findall(SPACE + text.replace(" ", SPACE)):
+        for word in _WORD.findall(self.normalise(text)):
             found = known.get(word)
             if found is None:
-                found = self._shortest_path(word)
+                found = self._ids(self._shortest_path(word))
                 if len(word) <= 64:
                     if len(known) >= REMEMBERED:
                         known.clear()
                     known[word] = found
             ids += found
+        if not self.byte_ids and self.unknown_id in ids:  # a run of unknown characters is one piece
+            ids = [i for value, run in groupby(ids) for i in ([value] if value == self.unknown_id else run)]
         return ids
 
     def decode(self, ids: Iterable[int]) -> str:
@@ -129,61 +190,76 @@ class Transducer:
             if run:
                 parts.append(run.decode("utf-8", "replace"))
                 run.clear()
-            parts.append(self.pieces[i])
+            if i not in self.silent:
+                parts.append(UNKNOWN_TEXT if i == self.unknown_id else self.pieces[i])
         parts.append(run.decode("utf-8", "replace"))
-        return "".join(parts).replace(SPACE, " ")[1:]
-
-    def _shortest_path(self, word: str) -> list[int]:
-        """Ids on the one path of finite weight through the lattice of ``word``.
+        text = "".join(parts)
+        if self.normalise.leading_space or self.normalise.single_spaces:
+            text = text.removeprefix(SPACE)
+        return text.replace(SPACE, " ")
 
-        Searches depth first, longest piece first.  A position is only ever reached with the same
-        last piece, the one that ends the merging of the text before it; so a position from which
-        the search had to turn back is never tried again, and the search is linear in the lattice.
-        """
-        path: list[str] = []
-        options = [self._pieces_at(word, 0)]
-        at, dead, follows = 0, set(), self.follows
-        while at < len(word):
-            before = path[-1] if path else ""
-            for piece in options[-1]:
-                if at + len(piece) in dead:
-                    continue
-                fits = follows.get((before, piece)) if before else True
-                if self._follows(before, piece) if fits is None else fits:
-                    path.append(piece)
-                    at += len(piece)
-                    options.append(self._pieces_at(word, at))
-                    break
-            else:
-                options.pop()
-                dead.add(at)
-                at -= len(path.pop())
+    def _ids(self, path: Iterable[str]) -> list[int]:
         ids: list[int] = []
         for piece in path:
             found = self.ids.get(piece)
-            ids += [found] if found is not None else [self.byte_ids[b] for b in piece.encode("utf-8")]
+            if found is not None:
+                ids.append(found)
+            else:
+                ids += [self.byte_ids[b] for b in piece.encode("utf-8")] if self.byte_ids else [self.unknown_id]
         return ids
 
+    def _shortest_path(self, word: str) -> list[str]:
+        """Pieces on the path of least weight through the lattice of ``word``.
+
+        In unigram models the lightest open path goes on first; of several the one that got furthest, and then the one
+        with the longer last piece.  In byte-pair models only one path of finite weight leads to a position, so the
+        piece before it is known there and any order will do; an arc's weight is looked up when its turn comes.
+        """
+        push, pop = (list.append, list.pop) if self.merges else (heapq.heappush, heapq.heappop)
+        weights, follows = self.weights, self.follows
+        end, last = len(word), {0: ""}
+        open_paths: list[tuple[float, int, int]] = []
+        at, so_far = 0, 0.0
+        while at < end:
+            for piece in self._pieces_at(word, at):
+                push(open_paths, (so_far + weights.get(piece, self.unknown_weight), -at - len(piece), at))
+            while True:
+                so_far, to, start = pop(open_paths)
+                if -to in last:
+                    continue
+                piece = word[start:-to]
+                if self.merges and start:
+                    apart = follows.get((last[start], piece))
+                    if not (self._apart(last[start], piece) if apart is None else apart):
+                        continue
+                at = -to
+                last[at] = piece
+                break
+        path = []
+        while end:
+            path.append(last[end])
+            end -= len(last[end])
+        return path[::-1]
+
     def _pieces_at(self, word: str, at: int) -> list[str]:
-        """The pieces that ``word`` has at a position, longest first; else the character, as bytes."""
-        found: list[str] = []
-        node = self.trie
-        for character in word[at : at + self.longest]:
+        """The pieces that ``word`` has at a position, shortest first, and the character itself if it is none."""
+        node = self.trie.get(word[at], _NO_PIECES)
+        found = [word[at]]
+        for character in word[at + 1 : at + self.longest]:
             node = node.get(character)
             if node is None:
                 break
             if "" in node:
                 found.append(node[""])
-        found.reverse()
-        return found or [word[at : at + 1]]
+        return found
 
-    def _follows(self, before: str, piece: str) -> bool:
+    def _apart(self, before: str, piece: str) -> bool:
         """Whether merging the characters of both pieces gives exactly these two pieces."""
-        fits = self._merged(before + piece) == [before, piece]
+        apart = self._merged(before + piece) == [before, piece]
         if len(self.follows) >= REMEMBERED:
             self.follows.clear()
-        self.follows[before, piece] = fits
-        return fits
+        self.follows[before, piece] = apart
+        return apart
 
     def _merged(self, text: str) -> list[str]:
         """``text`` after joining its best-scored neighbours, leftmost first, until none is a piece."""
@@ -198,4 +274,5 @@ class Transducer:
         return parts
 
 
+_NO_PIECES: dict = {}
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
