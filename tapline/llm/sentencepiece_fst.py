@@ -149,9 +149,9 @@ class Transducer:
         self.merges = kind.model_type == kind.BPE
         if not self.merges and max(self.scores.values()) > 0:
             raise ValueError("the scores of a unigram model must be log probabilities")
-        #: Weights of arcs; those of byte-pair models are zero where they are not infinite.
-        self.weights = {} if self.merges else {piece: -score for piece, score in self.scores.items()}
-        self.unknown_weight = 0.0 if self.merges else UNKNOWN_PENALTY - min(self.scores.values())
+        #: Weights of the arcs of a unigram model.
+        self.weights = {piece: -score for piece, score in self.scores.items()}
+        self.unknown_weight = UNKNOWN_PENALTY - min(self.scores.values())
         self.trie: dict = {}
         for piece in self.ids:
             if self.merges and self._merged(piece) != [piece]:
@@ -216,21 +216,22 @@ class Transducer:
         piece before it is known there and any order will do; an arc's weight is looked up when its turn comes.
         """
         push, pop = (list.append, list.pop) if self.merges else (heapq.heappush, heapq.heappop)
-        weights, follows = self.weights, self.follows
+        merges, weights, unknown, follows = self.merges, self.weights, self.unknown_weight, self.follows
         end, last = len(word), {0: ""}
-        open_paths: list[tuple[float, int, int]] = []
+        open_paths: list[tuple[float, int, int, str]] = []
         at, so_far = 0, 0.0
         while at < end:
             for piece in self._pieces_at(word, at):
-                push(open_paths, (so_far + weights.get(piece, self.unknown_weight), -at - len(piece), at))
+                weight = 0.0 if merges else so_far + weights.get(piece, unknown)
+                push(open_paths, (weight, -at - len(piece), at, piece))
             while True:
-                so_far, to, start = pop(open_paths)
+                so_far, to, start, piece = pop(open_paths)
                 if -to in last:
                     continue
-                piece = word[start:-to]
-                if self.merges and start:
-                    apart = follows.get((last[start], piece))
-                    if not (self._apart(last[start], piece) if apart is None else apart):
+                if merges and start:
+                    before = last[start]
+                    apart = follows.get((before, piece))
+                    if not (self._apart(before, piece) if apart is None else apart):
                         continue
                 at = -to
                 last[at] = piece
