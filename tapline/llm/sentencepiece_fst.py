@@ -143,7 +143,8 @@ class Transducer:
         self.silent = set(of_type(types.CONTROL))
         self.ids = {self.pieces[i]: i for i in of_type(types.NORMAL)}
         self.scores = {piece: model.pieces[i].score for piece, i in self.ids.items()}
-        if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
+        self.parts = next((parts for parts in _PARTS if all(parts.findall(piece) == [piece] for piece in self.ids)), None)
+        if self.parts is None:
             raise ValueError("only models whose pieces do not cross white space can be compiled")
         self.longest = max(map(len, self.ids))
         self.merges = kind.model_type == kind.BPE
@@ -164,10 +165,10 @@ class Transducer:
         self.follows: dict[tuple[str, str], bool] = {}
 
     def encode(self, text: str) -> list[int]:
-        """Ids of the shortest path for ``text``; words are independent as no piece crosses a space."""
+        """Ids of the shortest path for ``text``, part by part: no piece crosses their borders, so they are independent."""
         ids: list[int] = []
         known = self.words
-        for word in _WORD.findall(self.normalise(text)):
+        for word in self.parts.findall(self.normalise(text)):
             found = known.get(word)
             if found is None:
                 found = self._ids(self._shortest_path(word))
@@ -276,4 +277,9 @@ class Transducer:
 
 
 _NO_PIECES: dict = {}
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_LETTERS, _SIGNS = "[A-Za-z]", r"[\x00-@\[-`{-\x7F]"
+#: How texts come apart, finest first: also between ASCII letters and other ASCII characters, or at white space only.
+_PARTS = [
+    re.compile(f"{SPACE}*(?:(?:{_LETTERS}++|{_SIGNS}++)(?![^\\x00-\\x7F{SPACE}])|[^{SPACE}]+)|{SPACE}+"),
+    re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+"),
+]
