@@ -104,7 +104,9 @@ def unloaded_files(df: DataFrame, loaded: DataFrame | None) -> tuple[DataFrame,
     if loaded is None or not sample:
         return df, len(sample) if few else files.count()
     if few:
-        loaded = loaded.where(F.col("file_name").isin([row.file_name for row in sample]))
+        # Parquet would reduce a list of names to its range anyway; the join below compares the names.
+        names = [row.file_name for row in sample if row.file_name is not None] or [""]
+        loaded = loaded.where(F.col("file_name").between(min(names), max(names)))
         files = spark.createDataFrame(sample, FILE_RANGE)
     before = loaded.groupBy("file_name").agg(
         F.min("first_line").alias("loaded_first"), F.max("last_line").alias("loaded_last")

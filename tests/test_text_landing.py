@@ -44,3 +44,18 @@ def test_files_count_once_over_batches_and_restarts(spark, workdir):
         ("p1", 5, "Ale|broken"),
         ("p2", 3, _line("Ale", "n/a\r")),
     ]
+
+
+def test_many_small_files_take_few_tasks(spark, workdir):
+    most = 4 * spark.sparkContext.defaultParallelism
+    for i in range(max(most, 32) + 8):
+        _land(f"{workdir}/landing", f"p{i}/a.psv", [_line("Ale", 3)])
+    query = start_text_landing(spark, f"{workdir}/landing", f"{workdir}/tables", f"{workdir}/progress")
+    query.awaitTermination()
+    assert query.exception() is None
+
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert tasks and max(tasks) <= max(most, 8)
+    assert [row.review_count for row in latest_totals(spark, table_roots(f"{workdir}/tables")[1]).collect()] == [max(most, 32) + 8]
