@@ -70,34 +70,38 @@ def strongest_shifts(reviews: DataFrame) -> DataFrame:
         "beer_id", "day", "second", milliseconds_within(F.col("review_time")).alias("millis"), score.alias("score")
     )
     moments = used.groupBy("beer_id", "day", "second", "millis").agg(F.sum("score").alias("total"), F.count("*").alias("n"))
-    beers = used.groupBy("beer_id").agg(
-        F.sum("score").alias("all_total"),
-        F.count("*").alias("all_n"),
-        F.sum(F.col("score") * F.col("score")).alias("squares"),
-        (F.min("score") != F.max("score")).alias("varied"),
+    whole, one_day = Window.partitionBy("beer_id"), Window.partitionBy("beer_id", "day")
+    by_day, within = (w.rowsBetween(Window.unboundedPreceding, -1) for w in (whole.orderBy("day"), one_day.orderBy("second", "millis")))
+    # Only days and their strongest cuts are ever gathered by beer.
+    daily = used.groupBy("beer_id", "day").agg(
+        F.sum("score").alias("day_total"),
+        F.count("*").alias("day_n"),
+        F.sum(F.col("score") * F.col("score")).alias("day_squares"),
+        F.min("score").alias("lowest"),
+        F.max("score").alias("highest"),
     )
-    by_day = Window.partitionBy("beer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = moments.groupBy("beer_id", "day").agg(F.sum("total").alias("day_total"), F.sum("n").alias("day_n")).select(
+    days = daily.select(
         "beer_id", "day",
         F.coalesce(F.sum("day_total").over(by_day), F.lit(0.0)).alias("total_before"),
         F.coalesce(F.sum("day_n").over(by_day), F.lit(0)).alias("n_before"),
-    )
-    within = Window.partitionBy("beer_id", "day").orderBy("second", "millis").rowsBetween(Window.unboundedPreceding, -1)
+        F.sum("day_total").over(whole).alias("all_total"),
+        F.sum("day_n").over(whole).alias("all_n"),
+        F.sum("day_squares").over(whole).alias("squares"),
+        (F.min("lowest").over(whole) != F.max("highest").over(whole)).alias("varied"),
+    ).where("varied")
     cuts = (
         moments.withColumns({"total": F.coalesce(F.sum("total").over(within), F.lit(0.0)), "n": F.coalesce(F.sum("n").over(within), F.lit(0))})
         .join(days, ["beer_id", "day"])
-        .join(beers.where("varied"), "beer_id")
         .withColumns({"total": F.col("total") + F.col("total_before"), "n": F.col("n") + F.col("n_before")})
         .where("n > 0")
         .withColumns({"total_after": F.col("all_total") - F.col("total"), "n_after": F.col("all_n") - F.col("n")})
     )
     common = F.col("all_total") * F.col("all_total") / F.col("all_n")
     sides = F.col("total") * F.col("total") / F.col("n") + F.col("total_after") * F.col("total_after") / F.col("n_after")
-    cuts = cuts.withColumn("strength", (sides - common) / (F.col("squares") - common))
-    greatest = cuts.groupBy("beer_id").agg(F.max("strength").alias("greatest"))
-    # Few cuts are as strong as the greatest, so a beer costs few rows from here on.
-    chosen = cuts.join(greatest, "beer_id").where(F.col("strength") >= F.col("greatest") - SAME_STRENGTH)
+    chosen = cuts.withColumn("strength", (sides - common) / (F.col("squares") - common))
     result = F.struct("second", "millis", "strength", "total", "n", "total_after", "n_after")
+    for group in (one_day, whole):  # a cut that is too weak for its day is too weak for its beer
+        chosen = chosen.withColumn("greatest", F.max("strength").over(group)).where(F.col("strength") >= F.col("greatest") - SAME_STRENGTH)
     first = chosen.groupBy("beer_id").agg(F.min(result).alias("cut")).select("beer_id", "cut.*")
     return first.select(
         "beer_id",

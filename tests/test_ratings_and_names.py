@@ -26,6 +26,12 @@ def test_matches_duckdb_sql(spark, request, which, query):
     assert normalized(spark_rows(query(spark, base)), 7) == normalized(want, 7)
 
 
+def test_reviews_of_one_beer_are_never_joined_by_beer_alone(spark, sf001):
+    plan = ratings.rating_shifts(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert joins and all("day#" in line for line in joins)
+
+
 def test_latest_earlier_strength_wins_and_the_smallest_of_one_moment(spark):
     day = 86_400
     seen = [(1, 5 * day, 5.0), (1, 5 * day + 10, 7.0), (1, 5 * day + 10, 6.0), (1, 5 * day + 20, None), (1, 10**11, 9.0), (2, 0, 0.0)]
