@@ -16,7 +16,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import lru_cache
 from itertools import groupby
 
@@ -29,8 +29,12 @@ from tapline.sources.tables import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 
-#: Encoded words, and pairs of pieces, that a worker remembers at most.
-REMEMBERED = 600_000
+#: Encoded words, and pairs of pieces, that a worker remembers at most.  Texts hold few different pairs, but each
+#: takes long to judge, so there is room for nearly all.
+REMEMBERED_WORDS = 200_000
+REMEMBERED_PAIRS = 400_000
+#: Longer words are encoded each time.
+REMEMBERED_CHARS = 64
 
 #: What an unknown character costs a unigram model beyond its least likely piece, and how it is decoded.
 UNKNOWN_PENALTY = 10.0
@@ -82,6 +86,26 @@ def compiled(model_path: str) -> Transducer:
     return Transducer(model_path)
 
 
+class Remembered(dict):
+    """Results of ``find`` for the keys asked for last, at most ``limit``.
+
+    When half of them are new, the older half goes, except for what was asked for again.
+    """
+
+    def __init__(self, find: Callable, limit: int):
+        self.find, self.limit, self.older = find, limit, {}
+
+    def __missing__(self, key):
+        found = self.older.get(key)
+        if found is None:
+            found = self.find(key)
+        if len(self) >= self.limit // 2:
+            self.older = dict(self)
+            self.clear()
+        self[key] = found
+        return found
+
+
 class Normaliser:
     """Rewrites a text as a model asks for: longest rule first, then white space as ``▁``."""
 
@@ -161,22 +185,15 @@ class Transducer:
             for character in piece:
                 node = node.setdefault(character, {})
             node[""] = piece
-        self.words: dict[str, list[int]] = {}
-        self.follows: dict[tuple[str, str], bool] = {}
+        self.words = Remembered(self._word_ids, REMEMBERED_WORDS)
+        self.follows = Remembered(self._apart, REMEMBERED_PAIRS)
 
     def encode(self, text: str) -> list[int]:
         """Ids of the shortest path for ``text``, part by part: no piece crosses their borders, so they are independent."""
         ids: list[int] = []
         known = self.words
         for word in self.parts.findall(self.normalise(text)):
-            found = known.get(word)
-            if found is None:
-                found = self._ids(self._shortest_path(word))
-                if len(word) <= 64:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[word] = found
-            ids += found
+            ids += known[word] if len(word) <= REMEMBERED_CHARS else self._word_ids(word)
         if not self.byte_ids and self.unknown_id in ids:  # a run of unknown characters is one piece
             ids = [i for value, run in groupby(ids) for i in ([value] if value == self.unknown_id else run)]
         return ids
@@ -199,49 +216,67 @@ class Transducer:
             text = text.removeprefix(SPACE)
         return text.replace(SPACE, " ")
 
-    def _ids(self, path: Iterable[str]) -> list[int]:
+    def _word_ids(self, word: str) -> tuple[int, ...]:
         ids: list[int] = []
-        for piece in path:
+        for piece in self._shortest_path(word):
             found = self.ids.get(piece)
             if found is not None:
                 ids.append(found)
             else:
                 ids += [self.byte_ids[b] for b in piece.encode("utf-8")] if self.byte_ids else [self.unknown_id]
-        return ids
+        return tuple(ids)
 
     def _shortest_path(self, word: str) -> list[str]:
-        """Pieces on the path of least weight through the lattice of ``word``.
+        """Pieces on the path of least weight through the lattice of ``word``."""
+        last = self._merged_path(word) if self.merges else self._lightest_path(word)
+        path, end = [], len(word)
+        while end:
+            path.append(last[end])
+            end -= len(last[end])
+        return path[::-1]
 
-        In unigram models the lightest open path goes on first; of several the one that got furthest, and then the one
-        with the longer last piece.  In byte-pair models only one path of finite weight leads to a position, so the
-        piece before it is known there and any order will do; an arc's weight is looked up when its turn comes.
+    def _merged_path(self, word: str) -> dict[int, str]:
+        """The last piece before each position reached in a byte-pair model, until the end is.
+
+        Only one path of finite weight leads to a position, so the piece before it is known there and any order will
+        do.  The longest piece is tried first; an arc's weight is looked up when its turn comes.
+        """
+        pieces_at, follows = self._pieces_at, self.follows
+        end, last = len(word), {0: ""}
+        at, untried = 0, pieces_at(word, 0)
+        earlier: list[tuple[int, list[str]]] = []
+        while True:
+            while not untried:
+                at, untried = earlier.pop()
+            piece = untried.pop()
+            to = at + len(piece)
+            if to in last or (at and not follows[last[at], piece]):
+                continue
+            last[to] = piece
+            if to == end:
+                return last
+            earlier.append((at, untried))
+            at, untried = to, pieces_at(word, to)
+
+    def _lightest_path(self, word: str) -> dict[int, str]:
+        """The last piece before each position reached in a unigram model, until the end is.
+
+        The lightest open path goes on first; of several the one that got furthest, and then the one with the longer
+        last piece.
         """
-        push, pop = (list.append, list.pop) if self.merges else (heapq.heappush, heapq.heappop)
-        merges, weights, unknown, follows = self.merges, self.weights, self.unknown_weight, self.follows
+        weights, unknown = self.weights, self.unknown_weight
         end, last = len(word), {0: ""}
         open_paths: list[tuple[float, int, int, str]] = []
         at, so_far = 0, 0.0
         while at < end:
             for piece in self._pieces_at(word, at):
-                weight = 0.0 if merges else so_far + weights.get(piece, unknown)
-                push(open_paths, (weight, -at - len(piece), at, piece))
-            while True:
-                so_far, to, start, piece = pop(open_paths)
-                if -to in last:
-                    continue
-                if merges and start:
-                    before = last[start]
-                    apart = follows.get((before, piece))
-                    if not (self._apart(before, piece) if apart is None else apart):
-                        continue
-                at = -to
-                last[at] = piece
-                break
-        path = []
-        while end:
-            path.append(last[end])
-            end -= len(last[end])
-        return path[::-1]
+                heapq.heappush(open_paths, (so_far + weights.get(piece, unknown), -at - len(piece), at, piece))
+            while -open_paths[0][1] in last:
+                heapq.heappop(open_paths)
+            so_far, to, _, piece = heapq.heappop(open_paths)
+            at = -to
+            last[at] = piece
+        return last
 
     def _pieces_at(self, word: str, at: int) -> list[str]:
         """The pieces that ``word`` has at a position, shortest first, and the character itself if it is none."""
@@ -255,13 +290,9 @@ class Transducer:
                 found.append(node[""])
         return found
 
-    def _apart(self, before: str, piece: str) -> bool:
+    def _apart(self, pair: tuple[str, str]) -> bool:
         """Whether merging the characters of both pieces gives exactly these two pieces."""
-        apart = self._merged(before + piece) == [before, piece]
-        if len(self.follows) >= REMEMBERED:
-            self.follows.clear()
-        self.follows[before, piece] = apart
-        return apart
+        return self._merged("".join(pair)) == [*pair]
 
     def _merged(self, text: str) -> list[str]:
         """``text`` after joining its best-scored neighbours, leftmost first, until none is a piece."""
